@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careflow.plans import dashboards, views
+from careflow.operators import history, upserts, validation
+from careflow.plans import dashboards, reports, views
+from careflow.sources import landings
 from careflow.sources.raw_zone import RawZone
 
 # ------------------------------------------------------------------ cleaning
@@ -154,3 +156,235 @@ def topk_experience_map(spark: SparkSession, root: str, n: int = 20) -> DataFram
             "patient_count", "num_org_mem"]
     order = [F.col(c).asc_nulls_last() for c in keys]
     return _ranked_top(m, order, n)
+
+
+# ------------------------------------------------------------ directory reports
+
+
+def _directory(spark: SparkSession, root: str) -> DataFrame:
+    return RawZone.load(spark, root).directory_delivery()
+
+
+def multi_org_clinicians(spark: SparkSession, root: str) -> DataFrame:
+    """Clinicians listed with more than one organisation in the current delivery."""
+    return reports.multi_org_clinicians(_directory(spark, root))
+
+
+def org_pair_shared_clinicians(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of organisations sharing clinicians, with the number shared."""
+    return reports.org_pair_shared_clinicians(_directory(spark, root))
+
+
+def location_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Clinician counts rolled up from city to state to nation."""
+    return reports.location_rollup(_directory(spark, root))
+
+
+def graduation_cohort_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Clinicians per state and graduation decade."""
+    return reports.graduation_cohort_by_state(_directory(spark, root))
+
+
+def clinicians_per_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Clinicians, organisations and states per five-digit ZIP code."""
+    return reports.clinicians_per_zip(_directory(spark, root))
+
+
+def clinicians_per_org(spark: SparkSession, root: str) -> DataFrame:
+    """Clinicians, rows, states and cities per organisation."""
+    return reports.clinicians_per_org(_directory(spark, root))
+
+
+def org_member_check(spark: SparkSession, root: str) -> DataFrame:
+    """Declared member counts against listed clinicians per organisation."""
+    return reports.org_member_check(_directory(spark, root))
+
+
+def telehealth_rate_by_state_specialty(spark: SparkSession, root: str) -> DataFrame:
+    """Share of clinicians offering telehealth per state and specialty."""
+    return reports.telehealth_rate_by_state_specialty(_directory(spark, root))
+
+
+def experience_by_specialty(spark: SparkSession, root: str) -> DataFrame:
+    """Exact experience distribution per primary specialty."""
+    return reports.experience_by_specialty(_directory(spark, root))
+
+
+def school_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten schools with the most clinicians."""
+    return reports.school_top10(_directory(spark, root))
+
+
+def telehealth_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Telehealth adoption per directory delivery."""
+    return reports.telehealth_trend(RawZone.load(spark, root).directory_by_period())
+
+
+def clinician_presence(spark: SparkSession, root: str) -> DataFrame:
+    """First, last and number of deliveries listing each clinician."""
+    z = RawZone.load(spark, root)
+    latest = landings.latest_period(z.landed, "directory")
+    return reports.clinician_presence(z.directory_by_period(), latest)
+
+
+def directory_changes_between_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Clinicians added, removed or changed between consecutive deliveries."""
+    z = RawZone.load(spark, root)
+    periods = landings.feed_landings(z.landed, "directory")
+    return history.directory_changes(z.directory_by_period(), periods)
+
+
+def clinician_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned clinician history across deliveries."""
+    z = RawZone.load(spark, root)
+    periods = landings.feed_landings(z.landed, "directory")
+    return history.clinician_history_scd2(z.directory_by_period(), periods)
+
+
+# --------------------------------------------------------------- survey reports
+
+
+def survey_measure_national(spark: SparkSession, root: str) -> DataFrame:
+    """National summary per survey measure."""
+    return reports.survey_measure_national(RawZone.load(spark, root).survey_delivery())
+
+
+def survey_rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Survey rows more than three standard deviations from the measure mean."""
+    return reports.survey_rate_anomalies(RawZone.load(spark, root).survey_delivery())
+
+
+def org_measure_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per organisation with its rate on each of the twelve measures."""
+    return reports.org_measure_pivot(RawZone.load(spark, root).survey_delivery())
+
+
+def unmatched_survey_orgs(spark: SparkSession, root: str) -> DataFrame:
+    """Survey organisations with no directory location under the numeric match."""
+    z = RawZone.load(spark, root)
+    return reports.unmatched_survey_orgs(z.survey_delivery(), z.directory_delivery())
+
+
+def survey_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One current survey result per organisation and measure."""
+    return upserts.survey_upsert_latest(RawZone.load(spark, root).survey_every_landing())
+
+
+# ---------------------------------------------------------------- score reports
+
+
+def scores_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest score row per (clinician, organisation, source) over all landings."""
+    return reports.scores_upsert_latest(RawZone.load(spark, root).scores_every_landing())
+
+
+def restated_scores_report(spark: SparkSession, root: str) -> DataFrame:
+    """Score keys restated by a later landing, with first and latest values."""
+    return reports.restated_scores_report(RawZone.load(spark, root).scores_every_landing())
+
+
+def score_stats_by_state_source(spark: SparkSession, root: str) -> DataFrame:
+    """Final score statistics per state and reporting source."""
+    z = RawZone.load(spark, root)
+    latest = reports.scores_upsert_latest(z.scores_every_landing())
+    return reports.score_stats_by_state_source(latest, z.directory_delivery())
+
+
+def org_score_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
+    """Organisations ranked within each state by mean final score."""
+    z = RawZone.load(spark, root)
+    latest = reports.scores_upsert_latest(z.scores_every_landing())
+    return reports.org_score_rank_in_state(latest, z.directory_delivery())
+
+
+def survey_vs_score_by_org(spark: SparkSession, root: str) -> DataFrame:
+    """Per organisation, survey rate beside mean final score."""
+    z = RawZone.load(spark, root)
+    latest = reports.scores_upsert_latest(z.scores_every_landing())
+    return reports.survey_vs_score_by_org(z.survey_delivery(), latest)
+
+
+def measure_score_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per measure, correlation across organisations of rate and final score."""
+    z = RawZone.load(spark, root)
+    latest = reports.scores_upsert_latest(z.scores_every_landing())
+    return reports.measure_score_correlation(z.survey_delivery(), latest)
+
+
+def unmatched_score_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Score keys with no row in the current directory delivery."""
+    z = RawZone.load(spark, root)
+    return reports.unmatched_score_keys(z.scores_current(), z.directory_delivery())
+
+
+# ------------------------------------------------------------ feed validation
+
+
+def validate_directory_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Directory rows of every landing that the typed load cannot take."""
+    z = RawZone.load(spark, root)
+    rows = landings.every_landing_rows(z.directory, z.landed, "directory", "period")
+    return validation.validate_directory(rows)
+
+
+def validate_survey_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Survey rows of every landing that the typed table or joins cannot use."""
+    z = RawZone.load(spark, root)
+    rows = landings.every_landing_rows(z.survey, z.landed, "survey", "period")
+    return validation.validate_survey(rows)
+
+
+def validate_scores_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows of every landing without organisation or with bad scores."""
+    z = RawZone.load(spark, root)
+    return validation.validate_scores(z.scores)
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows and files per feed, period and reason."""
+    z = RawZone.load(spark, root)
+    d = validation.validate_directory(
+        landings.every_landing_rows(z.directory, z.landed, "directory", "period"))
+    s = validation.validate_survey(
+        landings.every_landing_rows(z.survey, z.landed, "survey", "period"))
+    m = validation.validate_scores(
+        landings.every_landing_rows(z.scores, z.landed, "scores", "period"), extra=("period",))
+    return validation.quarantine_summary(d, s, m)
+
+
+def feed_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs, tokens and distinct values of every raw feed column."""
+    z = RawZone.load(spark, root)
+    return validation.feed_null_profile(
+        {"directory_raw": z.directory, "survey_raw": z.survey, "score_raw": z.scores}
+    )
+
+
+def directory_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw, distinct and distinct-after-cleaning rows per directory delivery."""
+    z = RawZone.load(spark, root)
+    rows = landings.all_deliveries_rows(z.directory, z.landed, "directory", "period")
+    return validation.directory_duplicate_report(rows)
+
+
+def conflicting_clinicians(spark: SparkSession, root: str) -> DataFrame:
+    """Clinicians whose rows in one delivery disagree on gender or line-2 flag."""
+    z = RawZone.load(spark, root)
+    rows = landings.all_deliveries_rows(z.directory, z.landed, "directory", "period")
+    return validation.conflicting_clinicians(rows)
+
+
+def id_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Organisation ids written more than one way across the three feeds."""
+    z = RawZone.load(spark, root)
+    ids = (
+        z.directory.select("org_pac_id")
+        .unionByName(z.survey.select("org_pac_id"))
+        .unionByName(z.scores.select("org_pac_id"))
+    )
+    return validation.id_spelling_variants(ids)
+
+
+def late_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landings that arrived after files of a later period of the same feed."""
+    return history.late_file_report(RawZone.load(spark, root).landed)

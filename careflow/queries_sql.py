@@ -301,3 +301,308 @@ TOPK_EXPERIENCE_MAP_SQL = with_ctes(
     org_pac_id, measure_cd, measure_title, prf_rate, patient_count, State, City, num_org_mem
   FROM ({ORG_EXPERIENCE_MAP_BODY})) WHERE rank <= 20""",
 )
+
+
+# ----------------------------------------------------------------- reports
+
+_DIR_BY_PERIOD = directory_clean_ctes(all_periods=True)
+_SURVEY_EVERY = survey_clean_ctes(every_landing=True)
+_SCORES_EVERY = scores_clean_ctes(every_landing=True)
+
+_PAIRS = "(SELECT DISTINCT NPI, org_pac_id FROM clean_directory WHERE NPI IS NOT NULL AND org_pac_id IS NOT NULL)"
+
+MULTI_ORG_CLINICIANS_SQL = with_ctes(_DIRECTORY, body=f"""
+SELECT NPI, count(*) AS n_orgs, list_sort(list(org_pac_id)) AS orgs
+FROM {_PAIRS} GROUP BY NPI HAVING count(*) >= 2""")
+
+ORG_PAIR_SHARED_CLINICIANS_SQL = with_ctes(_DIRECTORY, body=f"""
+SELECT a.org_pac_id AS org_a, b.org_pac_id AS org_b, count(DISTINCT a.NPI) AS shared
+FROM {_PAIRS} a JOIN {_PAIRS} b ON a.NPI = b.NPI AND a.org_pac_id < b.org_pac_id
+GROUP BY 1, 2""")
+
+LOCATION_ROLLUP_SQL = with_ctes(_DIRECTORY, body="""
+SELECT 'city' AS level, State, City, count(DISTINCT NPI) AS clinicians
+  FROM clean_directory WHERE NPI IS NOT NULL GROUP BY State, City
+UNION ALL
+SELECT 'state', State, NULL, count(DISTINCT NPI) FROM clean_directory WHERE NPI IS NOT NULL GROUP BY State
+UNION ALL
+SELECT 'all', NULL, NULL, count(DISTINCT NPI) FROM clean_directory WHERE NPI IS NOT NULL""")
+
+GRADUATION_COHORT_BY_STATE_SQL = with_ctes(_DIRECTORY, body="""
+SELECT State, CAST(10 * floor(Grd_yr / 10) AS INTEGER) AS decade, count(DISTINCT NPI) AS clinicians
+FROM clean_directory WHERE NPI IS NOT NULL GROUP BY 1, 2""")
+
+CLINICIANS_PER_ZIP_SQL = with_ctes(_DIRECTORY, body="""
+SELECT zipcode, count(DISTINCT NPI) AS clinicians, count(DISTINCT org_pac_id) AS orgs,
+       count(DISTINCT State) AS states
+FROM clean_directory WHERE zipcode <> 'Unk' GROUP BY zipcode""")
+
+CLINICIANS_PER_ORG_SQL = with_ctes(_DIRECTORY, body="""
+SELECT org_pac_id, count(DISTINCT NPI) AS clinicians, count(*) AS rows,
+       count(DISTINCT State) AS states,
+       count(DISTINCT CASE WHEN State IS NOT NULL AND City IS NOT NULL THEN [State, City] END) AS cities
+FROM clean_directory WHERE org_pac_id IS NOT NULL GROUP BY org_pac_id""")
+
+ORG_MEMBER_CHECK_SQL = with_ctes(_DIRECTORY, body="""
+SELECT org_pac_id, max(num_org_mem) AS declared_members, count(DISTINCT num_org_mem) AS declared_values,
+       count(DISTINCT NPI) AS listed_clinicians, count(*) AS rows
+FROM clean_directory WHERE org_pac_id IS NOT NULL GROUP BY org_pac_id""")
+
+TELEHEALTH_RATE_BY_STATE_SPECIALTY_SQL = with_ctes(_DIRECTORY, body="""
+SELECT State, pri_spec, count(DISTINCT NPI) AS clinicians,
+       count(DISTINCT CASE WHEN Telehlth = 1 THEN NPI END) AS telehealth_clinicians,
+       count(DISTINCT CASE WHEN Telehlth = 1 THEN NPI END) / count(DISTINCT NPI) AS rate
+FROM clean_directory WHERE NPI IS NOT NULL GROUP BY State, pri_spec""")
+
+_EXP_VALUES = """(SELECT pri_spec, NPI, max(Years_exp) AS years FROM clean_directory
+  WHERE NPI IS NOT NULL GROUP BY pri_spec, NPI HAVING max(Years_exp) IS NOT NULL)"""
+
+EXPERIENCE_BY_SPECIALTY_SQL = with_ctes(_DIRECTORY, body=f"""
+SELECT pri_spec, count(*) AS clinicians, avg(years) AS mean_years, min(years) AS min_years,
+       quantile_cont(years, 0.5) AS median_years, max(years) AS max_years
+FROM {_EXP_VALUES} GROUP BY pri_spec""")
+
+SCHOOL_TOP10_SQL = with_ctes(_DIRECTORY, body="""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY clinicians DESC, Med_sch) AS INTEGER) AS rank, Med_sch, clinicians
+  FROM (SELECT Med_sch, count(DISTINCT NPI) AS clinicians FROM clean_directory
+        WHERE Med_sch IS NOT NULL GROUP BY Med_sch)) WHERE rank <= 10""")
+
+TELEHEALTH_TREND_SQL = with_ctes(_DIR_BY_PERIOD, body="""
+SELECT period, count(DISTINCT NPI) AS clinicians,
+       count(DISTINCT CASE WHEN Telehlth = 1 THEN NPI END) AS telehealth_clinicians,
+       count(DISTINCT CASE WHEN Telehlth = 1 THEN NPI END) / count(DISTINCT NPI) AS rate
+FROM clean_directory WHERE NPI IS NOT NULL GROUP BY period""")
+
+CLINICIAN_PRESENCE_SQL = with_ctes(_DIR_BY_PERIOD, body=f"""
+SELECT NPI, min(period) AS first_period, max(period) AS last_period,
+       CAST(count(DISTINCT period) AS INTEGER) AS n_periods,
+       bool_or(period = {_latest_period('directory')}) AS active
+FROM clean_directory WHERE NPI IS NOT NULL GROUP BY NPI""")
+
+DIRECTORY_CHANGES_BETWEEN_DELIVERIES_SQL = with_ctes(_DIR_BY_PERIOD, body="""
+, periods AS (SELECT period, lag(period) OVER (ORDER BY period) AS prev
+              FROM (SELECT DISTINCT period FROM landed_files WHERE feed = 'directory')),
+prof AS (SELECT NPI, period, list_sort(list(DISTINCT [org_pac_id, adrs_id, CAST(Telehlth AS VARCHAR), Cred]))
+                 AS p FROM (SELECT DISTINCT NPI, period, org_pac_id, adrs_id, Telehlth, Cred
+                            FROM clean_directory WHERE NPI IS NOT NULL) GROUP BY NPI, period),
+cur AS (SELECT ps.period, p.NPI, p.p FROM periods ps JOIN prof p ON p.period = ps.period
+        WHERE ps.prev IS NOT NULL),
+prv AS (SELECT ps.period, p.NPI, p.p FROM periods ps JOIN prof p ON p.period = ps.prev),
+pairs AS (
+  SELECT coalesce(c.period, q.period) AS period, coalesce(c.NPI, q.NPI) AS NPI, c.p AS pa, q.p AS pb,
+         c.NPI IS NOT NULL AS in_p, q.NPI IS NOT NULL AS in_q
+  FROM cur c FULL OUTER JOIN prv q ON c.period = q.period AND c.NPI = q.NPI)
+SELECT period, NPI, change FROM (
+  SELECT period, NPI, CASE WHEN in_p AND NOT in_q THEN 'added' WHEN in_q AND NOT in_p THEN 'removed'
+                           WHEN pa <> pb THEN 'changed' END AS change FROM pairs) WHERE change IS NOT NULL""")
+
+SURVEY_MEASURE_NATIONAL_SQL = with_ctes(_SURVEY, body="""
+SELECT measure_cd, count(*) AS n_rows, count(DISTINCT org_PAC_ID) AS n_orgs, avg(prf_rate) AS mean_rate,
+  CASE WHEN sum(CASE WHEN prf_rate IS NOT NULL AND patient_count IS NOT NULL THEN patient_count END) <> 0
+       THEN sum(CASE WHEN prf_rate IS NOT NULL AND patient_count IS NOT NULL THEN prf_rate * patient_count END)
+            / sum(CASE WHEN prf_rate IS NOT NULL AND patient_count IS NOT NULL THEN patient_count END) END
+    AS weighted_rate
+FROM clean_survey GROUP BY measure_cd""")
+
+SURVEY_RATE_ANOMALIES_SQL = with_ctes(_SURVEY, body="""
+SELECT s.org_PAC_ID, s.measure_cd, s.prf_rate, (s.prf_rate - m.mu) / m.sd AS z
+FROM clean_survey s JOIN (SELECT measure_cd, avg(prf_rate) AS mu, stddev_samp(prf_rate) AS sd
+                          FROM clean_survey WHERE prf_rate IS NOT NULL GROUP BY measure_cd) m
+  ON s.measure_cd = m.measure_cd
+WHERE m.sd > 0 AND abs(s.prf_rate - m.mu) > 3 * m.sd""")
+
+ORG_MEASURE_PIVOT_SQL = with_ctes(_SURVEY, body="""
+SELECT org_PAC_ID, """ + ", ".join(
+    f"avg(CASE WHEN measure_cd = 'PXS_{i:02d}' THEN prf_rate END) AS rate_pxs_{i:02d}" for i in range(1, 13)
+) + ", CAST(" + " + ".join(
+    f"(avg(CASE WHEN measure_cd = 'PXS_{i:02d}' THEN prf_rate END) IS NOT NULL)::INTEGER" for i in range(1, 13)
+) + """ AS INTEGER) AS n_measures
+FROM clean_survey WHERE org_PAC_ID IS NOT NULL GROUP BY org_PAC_ID""")
+
+UNMATCHED_SURVEY_ORGS_SQL = with_ctes(_SURVEY, _DIRECTORY, body=f"""
+SELECT org_PAC_ID AS org_pac_id, count(*) AS n_rows FROM clean_survey s
+WHERE org_PAC_ID IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM clean_directory d WHERE {dec('d.org_pac_id')} = {dec('s.org_PAC_ID')})
+GROUP BY org_PAC_ID""")
+
+SURVEY_UPSERT_LATEST_SQL = with_ctes(_SURVEY_EVERY, body="""
+SELECT org_PAC_ID, measure_cd, period, Facility_Name, measure_title, prf_rate, patient_count,
+       landed_at AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY org_PAC_ID, measure_cd ORDER BY period DESC, landed_at DESC,
+      file_id DESC, prf_rate DESC NULLS LAST, patient_count DESC NULLS LAST, Facility_Name DESC NULLS LAST,
+      measure_title DESC NULLS LAST) AS rn
+  FROM clean_survey WHERE org_PAC_ID IS NOT NULL) WHERE rn = 1""")
+
+_UPSERT_BODY = """(SELECT NPI, org_pac_id, source, Quality_category_score, PI_category_score, IA_category_score,
+       final_MIPS_score_without_CPB, final_MIPS_score, landed_at AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY NPI, org_pac_id, source ORDER BY landed_at DESC, file_id DESC,
+      final_MIPS_score DESC NULLS LAST, Quality_category_score DESC NULLS LAST, PI_category_score DESC NULLS LAST,
+      IA_category_score DESC NULLS LAST, final_MIPS_score_without_CPB DESC NULLS LAST) AS rn
+  FROM clean_scores WHERE NPI IS NOT NULL AND org_pac_id IS NOT NULL AND source IS NOT NULL) WHERE rn = 1)"""
+
+SCORES_UPSERT_LATEST_SQL = with_ctes(_SCORES_EVERY, body=f"SELECT * FROM {_UPSERT_BODY}")
+
+RESTATED_SCORES_REPORT_SQL = with_ctes(_SCORES_EVERY, body=f"""
+SELECT k.NPI, k.org_pac_id, k.source, k.n_values, k.n_landings, f.final_MIPS_score AS first_final,
+       u.final_MIPS_score AS last_final
+FROM (SELECT NPI, org_pac_id, source, count(DISTINCT final_MIPS_score) AS n_values,
+             count(DISTINCT file_id) AS n_landings FROM clean_scores GROUP BY 1, 2, 3
+      HAVING count(DISTINCT final_MIPS_score) >= 2) k
+JOIN (SELECT * FROM (SELECT NPI, org_pac_id, source, final_MIPS_score, row_number() OVER (
+        PARTITION BY NPI, org_pac_id, source ORDER BY landed_at, file_id, final_MIPS_score DESC NULLS LAST) AS rn
+      FROM clean_scores) WHERE rn = 1) f USING (NPI, org_pac_id, source)
+JOIN {_UPSERT_BODY} u USING (NPI, org_pac_id, source)""")
+
+_KEYS_BY_STATE = f"""(SELECT u.*, d.State FROM {_UPSERT_BODY} u
+  JOIN (SELECT DISTINCT NPI, org_pac_id, State FROM clean_directory) d
+  ON u.NPI = d.NPI AND u.org_pac_id = d.org_pac_id)"""
+
+SCORE_STATS_BY_STATE_SOURCE_SQL = with_ctes(_SCORES_EVERY, _DIRECTORY, body=f"""
+SELECT State, source, count(*) AS n_keys, avg(final_MIPS_score) AS mean_final, min(final_MIPS_score) AS min_final,
+       max(final_MIPS_score) AS max_final, avg(Quality_category_score) AS mean_quality
+FROM {_KEYS_BY_STATE} GROUP BY State, source""")
+
+ORG_SCORE_RANK_IN_STATE_SQL = with_ctes(_SCORES_EVERY, _DIRECTORY, body=f"""
+SELECT State, org_pac_id, n_keys, mean_final,
+       CAST(rank() OVER (PARTITION BY State ORDER BY round(mean_final, 9) DESC) AS BIGINT) AS rank
+FROM (SELECT State, org_pac_id, count(*) AS n_keys, avg(final_MIPS_score) AS mean_final
+      FROM {_KEYS_BY_STATE} GROUP BY State, org_pac_id HAVING avg(final_MIPS_score) IS NOT NULL)""")
+
+_SURVEY_VS_SCORE = f"""(SELECT s.org_pac_id, s.mean_rate, m.mean_final, s.n_survey_rows, m.n_score_keys
+FROM (SELECT org_PAC_ID AS org_pac_id, avg(prf_rate) AS mean_rate, count(*) AS n_survey_rows
+      FROM clean_survey WHERE org_PAC_ID IS NOT NULL GROUP BY 1) s
+JOIN (SELECT org_pac_id, avg(final_MIPS_score) AS mean_final, count(*) AS n_score_keys
+      FROM {_UPSERT_BODY} GROUP BY 1) m ON s.org_pac_id = m.org_pac_id
+WHERE s.mean_rate IS NOT NULL AND m.mean_final IS NOT NULL)"""
+
+_SURVEY_AND_SCORES = survey_clean_ctes() + ",\n" + scores_clean_ctes(every_landing=True)
+
+SURVEY_VS_SCORE_BY_ORG_SQL = with_ctes(_SURVEY_AND_SCORES, body=f"SELECT * FROM {_SURVEY_VS_SCORE}")
+
+MEASURE_SCORE_CORRELATION_SQL = with_ctes(_SURVEY_AND_SCORES, body=f"""
+SELECT measure_cd, count(*) AS n_orgs,
+       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(mean_final) > 0 THEN corr(x, mean_final) END
+         AS pearson
+FROM (SELECT org_PAC_ID AS org_pac_id, measure_cd, avg(prf_rate) AS x FROM clean_survey
+      WHERE prf_rate IS NOT NULL GROUP BY 1, 2) x
+JOIN {_SURVEY_VS_SCORE} o USING (org_pac_id) GROUP BY measure_cd""")
+
+UNMATCHED_SCORE_KEYS_SQL = with_ctes(_SCORES, _DIRECTORY, body="""
+SELECT NPI, org_pac_id, count(*) AS n_rows FROM clean_scores m
+WHERE NPI IS NOT NULL AND org_pac_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM clean_directory d WHERE d.NPI = m.NPI AND d.org_pac_id = m.org_pac_id)
+GROUP BY NPI, org_pac_id""")
+
+
+def _is_num(x: str) -> str:
+    return f"regexp_full_match(trim({x}), '{NUMBER_PATTERN}')"
+
+
+def _is_int(x: str) -> str:
+    return f"regexp_full_match(trim({x}), '{INTEGER_PATTERN}')"
+
+
+_DIR_TOK_ALL = "SELECT d.file_id, l.period, " + ", ".join(
+    f"{nt(c)} AS {c}" for c in DIRECTORY_FEED_COLUMNS
+) + " FROM directory_raw d JOIN landed_files l ON d.file_id = l.file_id"
+
+_VALIDATE_DIRECTORY = f"""(WITH t AS ({_DIR_TOK_ALL})
+SELECT file_id, period, npi, 'npi_missing' AS reason, npi AS value FROM t WHERE npi IS NULL
+UNION ALL SELECT file_id, period, npi, 'telehealth_invalid', telehlth FROM t
+  WHERE telehlth IS NOT NULL AND telehlth <> 'Y' AND NOT regexp_full_match(telehlth, '[+-]?[0-9]+')
+UNION ALL SELECT file_id, period, npi, 'members_invalid', num_org_mem FROM t
+  WHERE num_org_mem IS NOT NULL AND NOT {_is_int('num_org_mem')}
+UNION ALL SELECT file_id, period, npi, 'grad_year_invalid', grd_yr FROM t
+  WHERE grd_yr IS NOT NULL AND NOT {_is_num('grd_yr')})"""
+
+VALIDATE_DIRECTORY_FEED_SQL = f"SELECT * FROM {_VALIDATE_DIRECTORY}"
+
+_SURVEY_TOK_ALL = (
+    "SELECT s.file_id, l.period, " + ", ".join(
+        f"{canon(nt(c)) if c == 'org_pac_id' else nt(c)} AS {c}" for c in SURVEY_FEED_COLUMNS
+    ) + " FROM survey_raw s JOIN landed_files l ON s.file_id = l.file_id"
+)
+
+_VALIDATE_SURVEY = f"""(WITH t AS ({_SURVEY_TOK_ALL})
+SELECT file_id, period, org_pac_id, measure_cd, 'org_missing' AS reason, org_pac_id AS value FROM t
+  WHERE org_pac_id IS NULL
+UNION ALL SELECT file_id, period, org_pac_id, measure_cd, 'org_not_numeric', org_pac_id FROM t
+  WHERE org_pac_id IS NOT NULL AND NOT {_is_num('org_pac_id')}
+UNION ALL SELECT file_id, period, org_pac_id, measure_cd, 'rate_invalid', prf_rate FROM t
+  WHERE prf_rate IS NOT NULL AND NOT {_is_num('prf_rate')}
+UNION ALL SELECT file_id, period, org_pac_id, measure_cd, 'count_invalid', patient_count FROM t
+  WHERE patient_count IS NOT NULL AND NOT {_is_int('patient_count')})"""
+
+VALIDATE_SURVEY_FEED_SQL = f"SELECT * FROM {_VALIDATE_SURVEY}"
+
+_SCORE_TOK_ALL = "SELECT file_id, " + ", ".join(f"{nt(c)} AS {c}" for c in SCORE_FEED_COLUMNS) + " FROM score_raw"
+
+_VALIDATE_SCORES = f"""(WITH t AS ({_SCORE_TOK_ALL})
+SELECT file_id, npi, org_pac_id, source, 'org_missing' AS reason, 'org_pac_id' AS field, org_pac_id AS value
+  FROM t WHERE org_pac_id IS NULL
+""" + "\n".join(
+    f"UNION ALL SELECT file_id, npi, org_pac_id, source, 'score_invalid', '{c}', {c} FROM t "
+    f"WHERE {c} IS NOT NULL AND NOT {_is_num(c)}"
+    for c in SCORE_VALUES
+) + ")"
+
+VALIDATE_SCORES_FEED_SQL = f"SELECT * FROM {_VALIDATE_SCORES}"
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT feed, period, reason, count(*) AS n_rows, count(DISTINCT file_id) AS n_files FROM (
+  SELECT 'directory' AS feed, period, reason, file_id FROM {_VALIDATE_DIRECTORY}
+  UNION ALL SELECT 'survey', period, reason, file_id FROM {_VALIDATE_SURVEY}
+  UNION ALL SELECT 'scores', l.period, v.reason, v.file_id FROM {_VALIDATE_SCORES} v
+    JOIN landed_files l ON v.file_id = l.file_id)
+GROUP BY feed, period, reason"""
+
+
+def _profile(table: str, columns) -> str:
+    parts = []
+    for c in columns:
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+            f"count(*) - count({c}) AS n_null, count(CASE WHEN {c} IN {_TOKENS} THEN 1 END) AS n_token, "
+            f"count(DISTINCT CASE WHEN {c} NOT IN {_TOKENS} THEN {c} END) AS n_distinct FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+FEED_NULL_PROFILE_SQL = "\nUNION ALL ".join([
+    _profile("directory_raw", DIRECTORY_FEED_COLUMNS),
+    _profile("survey_raw", SURVEY_FEED_COLUMNS),
+    _profile("score_raw", SCORE_FEED_COLUMNS),
+])
+
+_KEPT_COLS = [c for c in DIRECTORY_FEED_COLUMNS if c not in DIRECTORY_DROPPED_COLUMNS]
+
+DIRECTORY_DUPLICATE_REPORT_SQL = with_ctes(latest_landing_cte("directory", "latest_directory"), body=f"""
+, rows AS (SELECT l.period, d.* EXCLUDE (file_id) FROM directory_raw d JOIN latest_directory l USING (file_id))
+SELECT r.period, r.raw_rows, d.distinct_rows, k.distinct_kept FROM
+  (SELECT period, count(*) AS raw_rows FROM rows GROUP BY period) r
+  JOIN (SELECT period, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM rows) GROUP BY period) d USING (period)
+  JOIN (SELECT period, count(*) AS distinct_kept FROM (SELECT DISTINCT period, {', '.join(
+      f"{canon(nt(c)) if c in ('npi', 'org_pac_id') else nt(c)} AS {c}" for c in _KEPT_COLS)} FROM rows)
+        GROUP BY period) k USING (period)""")
+
+CONFLICTING_CLINICIANS_SQL = with_ctes(latest_landing_cte("directory", "latest_directory"), body=f"""
+, rows AS (SELECT l.period, {canon(nt('npi'))} AS npi, {nt('gndr')} AS gndr, {nt('ln_2_sprs')} AS ln_2_sprs
+           FROM directory_raw d JOIN latest_directory l USING (file_id))
+SELECT * FROM (
+  SELECT period, npi, count(DISTINCT gndr) AS genders,
+         (bool_or(ln_2_sprs = 'Y') IS TRUE AND bool_or(ln_2_sprs IS NULL)) AS ln2_mixed, count(*) AS rows
+  FROM rows WHERE npi IS NOT NULL GROUP BY period, npi) WHERE genders > 1 OR ln2_mixed""")
+
+ID_SPELLING_VARIANTS_SQL = f"""
+SELECT canonical, count(DISTINCT org_pac_id) AS n_spellings, list_sort(list(DISTINCT org_pac_id)) AS spellings,
+       count(*) AS n_rows
+FROM (SELECT org_pac_id, {canon('org_pac_id')} AS canonical FROM (
+        SELECT org_pac_id FROM directory_raw UNION ALL SELECT org_pac_id FROM survey_raw
+        UNION ALL SELECT org_pac_id FROM score_raw) WHERE org_pac_id IS NOT NULL AND org_pac_id NOT IN {_TOKENS})
+GROUP BY canonical HAVING count(DISTINCT org_pac_id) > 1"""
+
+LATE_FILE_REPORT_SQL = """
+SELECT l.file_id, l.feed, l.path, l.period, l.landed_at, count(*) AS newer_before
+FROM landed_files l JOIN landed_files o ON o.feed = l.feed AND o.period > l.period AND o.landed_at < l.landed_at
+GROUP BY l.file_id, l.feed, l.path, l.period, l.landed_at"""

@@ -1,0 +1,48 @@
+"""Tables kept as numbered, immutable Parquet snapshots.
+
+Each write goes to a new ``v<N>`` folder and only then becomes current by
+writing a small marker naming it, so readers never see a half-written
+snapshot and a failed or retried job leaves the previous snapshot intact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class SnapshotTable:
+    """A table at ``path`` with snapshots ``path/v0``, ``path/v1``, ..."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p, jvm
+
+    def current_version(self) -> int | None:
+        """Number of the current snapshot, from the ``_current`` marker."""
+        marker = f"{self.path}/_current"
+        fs, _, jvm = self._fs()
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(marker)):
+            return None
+        text = self.spark.read.text(marker).first()
+        return int(text[0]) if text is not None else None
+
+    def read_or_none(self) -> DataFrame | None:
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(f"{self.path}/v{v}")
+
+    def write_next(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next snapshot, make it current, and read it back."""
+        v = self.current_version()
+        nxt = 0 if v is None else v + 1
+        target = f"{self.path}/v{nxt}"
+        df.write.mode("overwrite").parquet(target)
+        self.spark.createDataFrame([(str(nxt),)], "value string").coalesce(1).write.mode(
+            "overwrite"
+        ).text(f"{self.path}/_current")
+        return self.spark.read.parquet(target)

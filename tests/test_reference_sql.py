@@ -24,6 +24,40 @@ CASES = {
     "count_distinct_orgs": (Q.count_distinct_orgs, S.COUNT_DISTINCT_ORGS_SQL),
     "topk_roster_by_npi": (Q.topk_roster_by_npi, S.TOPK_ROSTER_BY_NPI_SQL),
     "topk_experience_map": (Q.topk_experience_map, S.TOPK_EXPERIENCE_MAP_SQL),
+    "multi_org_clinicians": (Q.multi_org_clinicians, S.MULTI_ORG_CLINICIANS_SQL),
+    "org_pair_shared_clinicians": (Q.org_pair_shared_clinicians, S.ORG_PAIR_SHARED_CLINICIANS_SQL),
+    "location_rollup": (Q.location_rollup, S.LOCATION_ROLLUP_SQL),
+    "graduation_cohort_by_state": (Q.graduation_cohort_by_state, S.GRADUATION_COHORT_BY_STATE_SQL),
+    "clinicians_per_zip": (Q.clinicians_per_zip, S.CLINICIANS_PER_ZIP_SQL),
+    "clinicians_per_org": (Q.clinicians_per_org, S.CLINICIANS_PER_ORG_SQL),
+    "org_member_check": (Q.org_member_check, S.ORG_MEMBER_CHECK_SQL),
+    "telehealth_rate_by_state_specialty": (Q.telehealth_rate_by_state_specialty, S.TELEHEALTH_RATE_BY_STATE_SPECIALTY_SQL),
+    "experience_by_specialty": (Q.experience_by_specialty, S.EXPERIENCE_BY_SPECIALTY_SQL),
+    "school_top10": (Q.school_top10, S.SCHOOL_TOP10_SQL),
+    "telehealth_trend": (Q.telehealth_trend, S.TELEHEALTH_TREND_SQL),
+    "clinician_presence": (Q.clinician_presence, S.CLINICIAN_PRESENCE_SQL),
+    "directory_changes_between_deliveries": (Q.directory_changes_between_deliveries, S.DIRECTORY_CHANGES_BETWEEN_DELIVERIES_SQL),
+    "survey_measure_national": (Q.survey_measure_national, S.SURVEY_MEASURE_NATIONAL_SQL),
+    "survey_rate_anomalies": (Q.survey_rate_anomalies, S.SURVEY_RATE_ANOMALIES_SQL),
+    "org_measure_pivot": (Q.org_measure_pivot, S.ORG_MEASURE_PIVOT_SQL),
+    "unmatched_survey_orgs": (Q.unmatched_survey_orgs, S.UNMATCHED_SURVEY_ORGS_SQL),
+    "survey_upsert_latest": (Q.survey_upsert_latest, S.SURVEY_UPSERT_LATEST_SQL),
+    "scores_upsert_latest": (Q.scores_upsert_latest, S.SCORES_UPSERT_LATEST_SQL),
+    "restated_scores_report": (Q.restated_scores_report, S.RESTATED_SCORES_REPORT_SQL),
+    "score_stats_by_state_source": (Q.score_stats_by_state_source, S.SCORE_STATS_BY_STATE_SOURCE_SQL),
+    "org_score_rank_in_state": (Q.org_score_rank_in_state, S.ORG_SCORE_RANK_IN_STATE_SQL),
+    "survey_vs_score_by_org": (Q.survey_vs_score_by_org, S.SURVEY_VS_SCORE_BY_ORG_SQL),
+    "measure_score_correlation": (Q.measure_score_correlation, S.MEASURE_SCORE_CORRELATION_SQL),
+    "unmatched_score_keys": (Q.unmatched_score_keys, S.UNMATCHED_SCORE_KEYS_SQL),
+    "validate_directory_feed": (Q.validate_directory_feed, S.VALIDATE_DIRECTORY_FEED_SQL),
+    "validate_survey_feed": (Q.validate_survey_feed, S.VALIDATE_SURVEY_FEED_SQL),
+    "validate_scores_feed": (Q.validate_scores_feed, S.VALIDATE_SCORES_FEED_SQL),
+    "quarantine_summary": (Q.quarantine_summary, S.QUARANTINE_SUMMARY_SQL),
+    "feed_null_profile": (Q.feed_null_profile, S.FEED_NULL_PROFILE_SQL),
+    "directory_duplicate_report": (Q.directory_duplicate_report, S.DIRECTORY_DUPLICATE_REPORT_SQL),
+    "conflicting_clinicians": (Q.conflicting_clinicians, S.CONFLICTING_CLINICIANS_SQL),
+    "id_spelling_variants": (Q.id_spelling_variants, S.ID_SPELLING_VARIANTS_SQL),
+    "late_file_report": (Q.late_file_report, S.LATE_FILE_REPORT_SQL),
 }
 
 

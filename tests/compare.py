@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,14 +49,44 @@ def sql_rows(con, sql: str):
     return con.execute(sql).fetchall()
 
 
+def _split(row):
+    """Exact part (everything but floats) and the floats of a normalised row."""
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a: Counter, b: Counter, rel: float = 1e-9, absolute: float = 1e-9) -> bool:
+    """Multisets equal, floats compared with a tolerance within equal exact parts."""
+    if a == b:
+        return True
+    ga, gb = {}, {}
+    for src, dst in ((a, ga), (b, gb)):
+        for row, n in src.items():
+            exact, floats = _split(row)
+            dst.setdefault(exact, []).extend([floats] * n)
+    if ga.keys() != gb.keys():
+        return False
+    for k in ga:
+        xa, xb = sorted(ga[k]), sorted(gb[k])
+        if len(xa) != len(xb):
+            return False
+        for ra, rb in zip(xa, xb):
+            if not all(math.isclose(p, q, rel_tol=rel, abs_tol=absolute) for p, q in zip(ra, rb)):
+                return False
+    return True
+
+
 def assert_same(df, con, sql: str) -> None:
-    """Same columns (case-insensitive) and same multiset of rows."""
+    """Same columns (case-insensitive) and same multiset of rows; floats are
+    compared with a small tolerance, since sums in another order may differ
+    in the last bits."""
     rel = con.execute(sql)
     duck_cols = [d[0].lower() for d in rel.description]
     assert [c.lower() for c in df.columns] == duck_cols, (df.columns, duck_cols)
     expected = bag(rel.fetchall())
     got = bag(spark_rows(df))
-    if got != expected:
+    if not _close(got, expected):
         missing = expected - got
         extra = got - expected
         raise AssertionError(

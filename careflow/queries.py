@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careflow.operators import history, upserts, validation
-from careflow.plans import dashboards, reports, views
+from careflow.operators import history, manifest, upserts, validation
+from careflow.plans import dashboards, loads, reports, views
+from careflow.schemas import DIRECTORY_SCHEMA, SURVEY_SCHEMA
+from careflow.session import new_work_dir
 from careflow.sources import landings
+from careflow.sources.csv_io import read_clean, write_clean
 from careflow.sources.raw_zone import RawZone
 
 # ------------------------------------------------------------------ cleaning
@@ -388,3 +391,123 @@ def id_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Landings that arrived after files of a later period of the same feed."""
     return history.late_file_report(RawZone.load(spark, root).landed)
+
+
+# ------------------------------------------------------ files, tables and loads
+
+
+def _periods(spark: SparkSession, root: str, feed: str) -> list[str]:
+    """The feed's delivery periods: one value per delivery, read from the manifest."""
+    rows = loads.periods_of(spark, root, feed).orderBy("period").collect()
+    return [r.period for r in rows]
+
+
+def directory_monthly_load(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+    """Run the directory refresh for ``period`` (default: every delivery, the
+    latest one twice, as a rerun) and return the typed directory table."""
+    zones = loads.Zones.under(new_work_dir(spark, "directory-load"))
+    periods = [period] if period else _periods(spark, root, "directory")
+    for p in periods + periods[-1:]:
+        table = loads.directory_monthly_load(spark, root, zones, p)
+    cols = [f.name for f in DIRECTORY_SCHEMA.fields]
+    return table.select("period", *cols)
+
+
+def survey_monthly_load(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+    """Run the survey refresh for ``period`` (default: every delivery, in reverse
+    order and the first one twice) and return the typed survey table."""
+    zones = loads.Zones.under(new_work_dir(spark, "survey-load"))
+    periods = [period] if period else _periods(spark, root, "survey")[::-1]
+    for p in periods + periods[:1]:
+        table = loads.survey_monthly_load(spark, root, zones, p)
+    cols = [f.name for f in SURVEY_SCHEMA.fields]
+    return table.select("period", *cols)
+
+
+def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each directory delivery as its own batch in the clean zone
+    (republishing the latest one) and read every batch back."""
+    zone = new_work_dir(spark, "publish")
+    z = RawZone.load(spark, root)
+    every = z.directory_by_period().withColumnRenamed("period", "batch")
+    loads.publish_batches(every, zone, "directory")
+    latest = landings.latest_period(z.landed, "directory")
+    loads.publish_batches(every.filter(F.col("batch") == latest), zone, "directory")
+    return loads.read_published(spark, zone, "directory", DIRECTORY_SCHEMA).select(
+        "batch", "NPI", "org_pac_id", "zipcode", "Years_exp"
+    )
+
+
+def csv_sink_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append two survey deliveries to one clean-format folder and read it back."""
+    out = new_work_dir(spark, "append") + "/survey"
+    z = RawZone.load(spark, root)
+    for p in _periods(spark, root, "survey"):
+        write_clean(z.survey_delivery(p).withColumn("period", F.lit(p)), out, mode="append",
+                    partition_by=("period",))
+    schema = T.StructType(SURVEY_SCHEMA.fields + [T.StructField("period", T.StringType())])
+    df = read_clean(spark, out, schema)
+    return df.select("period", *[f.name for f in SURVEY_SCHEMA.fields])
+
+
+def truncate_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Load the survey table with the first delivery, empty it keeping its
+    schema, and reload it from the latest delivery."""
+    zones = loads.Zones.under(new_work_dir(spark, "truncate"))
+    z = RawZone.load(spark, root)
+    periods = _periods(spark, root, "survey")
+    table = loads.create_typed_table(spark, zones, "survey", "survey_reload")
+    z.survey_delivery(periods[0]).write.insertInto(table)
+    return loads.truncate_then_load(spark, table, z.survey_delivery(periods[-1]))
+
+
+def create_namespace(spark: SparkSession, root: str) -> DataFrame:
+    """Create the namespaces, then the typed tables in the table namespace,
+    loaded from the current deliveries; list them with their row counts."""
+    work = new_work_dir(spark, "namespace")
+    names = loads.create_namespace(spark, work)
+    db = names[0]
+    z = RawZone.load(spark, root)
+    current = {
+        "survey": z.survey_delivery(),
+        "directory": z.directory_delivery(),
+        "scores": z.scores_current(),
+    }
+    for feed, df in current.items():
+        spark.sql(f"DROP TABLE IF EXISTS {db}.{feed}")
+        df.write.mode("overwrite").option("path", f"{work}/{db}/{feed}").saveAsTable(f"{db}.{feed}")
+    counts = [
+        spark.table(f"{db}.{feed}").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit(db).alias("namespace"), F.lit(feed).alias("table_name"), "n_rows")
+        for feed in current
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def list_stage(spark: SparkSession, root: str, feed: str = "scores") -> DataFrame:
+    """Files currently present in one feed's raw zone: a rewritten path shows
+    its latest landing."""
+    landed = RawZone.load(spark, root).landed
+    return landings.latest_landings(landed, feed).select(
+        "path", F.col("n_bytes").alias("size"), F.col("landed_at").alias("last_modified")
+    )
+
+
+def load_history(
+    spark: SparkSession, root: str, as_of: str | None = None, lookback_hours: float = 1.0
+) -> DataFrame:
+    """Score files loaded within ``lookback_hours`` before ``as_of`` (default:
+    the latest score landing), with raw and loaded row counts."""
+    z = RawZone.load(spark, root)
+    return manifest.load_history(z.scores, z.landed, as_of, lookback_hours)
+
+
+def scores_raw_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw score feed unchanged in the raw zone (latest landing per
+    path, one batch per period) and read it back with each row's path."""
+    zone = new_work_dir(spark, "raw-landing")
+    z = RawZone.load(spark, root)
+    return manifest.land_raw_feed(spark, z.scores, z.landed, "scores", zone)

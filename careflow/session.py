@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,7 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working files")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working files")
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is shared by all of its executors.
+        path = tempfile.mkdtemp(prefix="careflow-")
+        spark.sparkContext.setCheckpointDir(path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

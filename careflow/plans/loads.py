@@ -86,11 +86,17 @@ def ensure_period_table(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(TYPED_SCHEMAS[feed])}, period string) "
         f"USING parquet PARTITIONED BY (period) LOCATION '{location}'"
     )
-    if current is None:
+    if current is None and path_exists(spark, location):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def replace_period(df: DataFrame, table: str) -> None:
     """Overwrite only the periods present in ``df`` (columns in table order)."""
     (

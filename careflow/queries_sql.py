@@ -93,26 +93,43 @@ def survey_tokens_select(src: str) -> str:
     return f"SELECT {src}.*, " + ", ".join(cols)
 
 
-def survey_clean_ctes(period_sql: str | None = None, every_landing: bool = False) -> str:
-    """CTEs ending in ``clean_survey`` (plus lineage file_id, period, landed_at)."""
+def first_landing_cte(feed: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT file_id, path, period, landed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at, file_id) AS rn
+    FROM landed_files WHERE feed = '{feed}') WHERE rn = 1)"""
+
+
+def survey_clean_ctes(
+    period_sql: str | None = None, every_landing: bool = False, landing: str | None = None
+) -> str:
+    """CTEs ending in ``clean_survey`` (plus lineage file_id, period, path,
+    landed_at). ``landing`` 'first' or 'latest' takes that landing of every
+    path across all periods."""
     if every_landing:
         src = """survey_in AS (
-  SELECT s.* EXCLUDE (file_id), s.file_id, l.period, l.landed_at FROM survey_raw s
+  SELECT s.* EXCLUDE (file_id), s.file_id, l.period, l.path, l.landed_at FROM survey_raw s
   JOIN landed_files l ON s.file_id = l.file_id)"""
         head = src
+    elif landing is not None:
+        cte = first_landing_cte if landing == "first" else latest_landing_cte
+        head = cte("survey", "chosen_survey") + """,
+survey_in AS (
+  SELECT s.* EXCLUDE (file_id), s.file_id, l.period, l.path, l.landed_at FROM survey_raw s
+  JOIN chosen_survey l ON s.file_id = l.file_id)"""
     else:
         period_sql = period_sql or _latest_period("survey")
         head = latest_landing_cte("survey", "latest_survey") + f""",
 survey_in AS (
-  SELECT s.* EXCLUDE (file_id), s.file_id, l.period, l.landed_at FROM survey_raw s
+  SELECT s.* EXCLUDE (file_id), s.file_id, l.period, l.path, l.landed_at FROM survey_raw s
   JOIN latest_survey l ON s.file_id = l.file_id WHERE l.period = {period_sql})"""
     tok = ", ".join(
         f"{canon(nt(c)) if c == 'org_pac_id' else nt(c)} AS {c}" for c in SURVEY_FEED_COLUMNS
     )
     return head + f""",
-survey_tok AS (SELECT file_id, period, landed_at, {tok} FROM survey_in),
+survey_tok AS (SELECT file_id, period, path, landed_at, {tok} FROM survey_in),
 clean_survey AS (
-  SELECT file_id, period, landed_at,
+  SELECT file_id, period, path, landed_at,
          facility_name AS Facility_Name, org_pac_id AS org_PAC_ID, measure_cd, measure_title,
          {dec('prf_rate')} AS prf_rate, {integer('patient_count')} AS patient_count
   FROM survey_tok
@@ -159,7 +176,7 @@ SCORE_VALUES = {
 }
 
 
-def scores_clean_ctes(every_landing: bool = False) -> str:
+def scores_clean_ctes(every_landing: bool = False, first: bool = False) -> str:
     """CTEs ending in ``clean_scores`` (plus file_id, path, period, landed_at)."""
     kept = [c for c in SCORE_FEED_COLUMNS if c not in SCORE_DROPPED_COLUMNS]
     tok = ", ".join(
@@ -170,7 +187,8 @@ def scores_clean_ctes(every_landing: bool = False) -> str:
   SELECT s.*, l.path, l.period, l.landed_at FROM score_raw s
   JOIN (SELECT * FROM landed_files WHERE feed = 'scores') l ON s.file_id = l.file_id)"""
     else:
-        head = latest_landing_cte("scores", "latest_scores") + """,
+        cte = first_landing_cte if first else latest_landing_cte
+        head = cte("scores", "latest_scores") + """,
 score_in AS (
   SELECT s.*, l.path, l.period, l.landed_at FROM score_raw s
   JOIN latest_scores l ON s.file_id = l.file_id)"""
@@ -606,3 +624,95 @@ LATE_FILE_REPORT_SQL = """
 SELECT l.file_id, l.feed, l.path, l.period, l.landed_at, count(*) AS newer_before
 FROM landed_files l JOIN landed_files o ON o.feed = l.feed AND o.period > l.period AND o.landed_at < l.landed_at
 GROUP BY l.file_id, l.feed, l.path, l.period, l.landed_at"""
+
+
+# ------------------------------------------------- files, loads and streams
+
+_SCORES_FIRST = scores_clean_ctes(first=True)
+_SURVEY_FIRST = survey_clean_ctes(landing="first")
+_SURVEY_ALL_PERIODS = survey_clean_ctes(landing="latest")
+_SCORE_FEED = ", ".join(SCORE_FEED_COLUMNS)
+_SURVEY_COLS = "Facility_Name, org_PAC_ID, measure_cd, measure_title, prf_rate, patient_count"
+
+CSV_SCAN_SQL = f"SELECT {', '.join(DIRECTORY_FEED_COLUMNS)} FROM directory_raw"
+CSV_SCAN_GZIP_SQL = f"SELECT {_SCORE_FEED} FROM score_raw"
+CSV_SCAN_SPLIT_SQL = (
+    "SELECT npi, ind_enrl_id, last_name, org_pac_id, zip_code, "
+    f"CAST({len(DIRECTORY_FEED_COLUMNS)} AS INTEGER) AS n_columns FROM directory_raw"
+)
+STAGED_CSV_SCAN_SQL = CLEAN_SURVEY_SQL
+COPY_INTO_SQL = CLEAN_SURVEY_SQL
+TRUNCATE_RELOAD_SQL = CLEAN_SURVEY_SQL
+CSV_SINK_OVERWRITE_SQL = CLEAN_SCORES_SQL
+CSV_SINK_APPEND_SQL = with_ctes(_SURVEY_ALL_PERIODS, body=f"SELECT period, {_SURVEY_COLS} FROM clean_survey")
+SURVEY_MONTHLY_LOAD_SQL = CSV_SINK_APPEND_SQL
+DIRECTORY_MONTHLY_LOAD_SQL = with_ctes(_DIR_BY_PERIOD, body=f"SELECT period, {_DIR_COLS} FROM clean_directory")
+PUBLISH_DATASET_SQL = with_ctes(
+    _DIR_BY_PERIOD,
+    body="SELECT period AS batch, NPI, org_pac_id, zipcode, Years_exp FROM clean_directory",
+)
+LIST_STAGE_SQL = with_ctes(
+    latest_landing_cte("scores", "latest_scores"),
+    body="""SELECT l.path, f.n_bytes AS size, l.landed_at AS last_modified
+FROM latest_scores l JOIN landed_files f USING (file_id)""",
+)
+SCORES_RAW_LANDING_SQL = with_ctes(
+    latest_landing_cte("scores", "latest_scores"),
+    body=f"SELECT l.path, {', '.join('s.' + c for c in SCORE_FEED_COLUMNS)} "
+    "FROM score_raw s JOIN latest_scores l USING (file_id)",
+)
+OBJECT_SCAN_SQL = with_ctes(
+    latest_landing_cte("scores", "latest_scores"),
+    body=f"""SELECT {', '.join('s.' + c for c in SCORE_FEED_COLUMNS)}
+FROM score_raw s JOIN latest_scores l USING (file_id)
+WHERE l.path = (SELECT path FROM landed_files WHERE feed = 'scores'
+                GROUP BY path ORDER BY count(*) DESC, path LIMIT 1)""",
+)
+CREATE_NAMESPACE_SQL = with_ctes(
+    _SURVEY, _DIRECTORY, _SCORES,
+    body="""SELECT 'careflow_tables' AS namespace, 'survey' AS table_name, count(*) AS n_rows FROM clean_survey
+UNION ALL SELECT 'careflow_tables', 'directory', count(*) FROM clean_directory
+UNION ALL SELECT 'careflow_tables', 'scores', count(*) FROM clean_scores""",
+)
+LOAD_HISTORY_SQL = with_ctes(
+    _SCORES,
+    body="""
+, man AS (SELECT * FROM landed_files WHERE feed = 'scores'),
+firsts AS (SELECT file_id FROM (SELECT file_id, row_number() OVER (PARTITION BY path ORDER BY landed_at, file_id)
+                                  AS rn FROM man) WHERE rn = 1),
+win AS (SELECT * FROM man WHERE landed_at >= (SELECT max(landed_at) FROM man) - INTERVAL 1 HOUR
+                           AND landed_at <= (SELECT max(landed_at) FROM man)),
+parsed AS (SELECT file_id, count(*) AS n FROM score_raw GROUP BY file_id),
+kept AS (SELECT file_id, count(*) AS n FROM (
+  SELECT s.file_id, """ + ", ".join(f"{canon(nt(c)) if c == 'org_pac_id' else nt(c)} AS {c}"
+                                    for c in ("org_pac_id", *SCORE_VALUES)) + f""" FROM score_raw s) t
+  WHERE org_pac_id IS NOT NULL AND {' AND '.join(f'NOT {bad(c, dec(c))}' for c in SCORE_VALUES)}
+  GROUP BY file_id)
+SELECT w.file_id, w.path, w.landed_at AS loaded_at,
+       CASE WHEN f.file_id IS NOT NULL THEN 'loaded' ELSE 'skipped' END AS status,
+       coalesce(p.n, 0) AS rows_parsed,
+       CASE WHEN f.file_id IS NOT NULL THEN coalesce(k.n, 0) ELSE 0 END AS rows_loaded
+FROM win w LEFT JOIN firsts f USING (file_id) LEFT JOIN parsed p USING (file_id) LEFT JOIN kept k USING (file_id)""",
+)
+
+SCORES_CLEAN_ON_ARRIVAL_SQL = with_ctes(_SCORES_FIRST, body=f"SELECT path, {_SCORE_COLS} FROM clean_scores")
+SCORES_AUTO_INGEST_SQL = with_ctes(
+    _SCORES_FIRST, body=f"SELECT path, landed_at AS loaded_at, {_SCORE_COLS} FROM clean_scores"
+)
+INGEST_RESTART_CATCHUP_SQL = SCORES_AUTO_INGEST_SQL
+SURVEY_AUTO_INGEST_SQL = with_ctes(_SURVEY_FIRST, body=f"SELECT period, path, {_SURVEY_COLS} FROM clean_survey")
+STREAM_SCORE_COUNTS_BY_SOURCE_SQL = with_ctes(_SCORES_FIRST, body="""
+SELECT source, count(*) AS n_rows, count(DISTINCT path) AS n_files, avg(final_MIPS_score) AS mean_final,
+       max(final_MIPS_score) AS max_final FROM clean_scores GROUP BY source""")
+STREAM_SURVEY_FIRST_SEEN_SQL = with_ctes(_SURVEY_FIRST, body="""
+SELECT org_PAC_ID, measure_cd, period, arg_min(path, (landed_at, file_id)) AS first_path,
+       min(landed_at) AS first_landed_at, count(*) AS n_rows
+FROM clean_survey WHERE org_PAC_ID IS NOT NULL GROUP BY org_PAC_ID, measure_cd, period""")
+STREAM_PERIOD_COUNTS_WITH_LATENESS_SQL = with_ctes(_SCORES_FIRST, body="""
+SELECT * FROM (
+  SELECT period, count(*) FILTER (WHERE NOT late) AS n_rows,
+         count(DISTINCT path) FILTER (WHERE NOT late) AS n_files,
+         count(DISTINCT file_id) FILTER (WHERE late) AS late_files
+  FROM (SELECT *, epoch(landed_at) > epoch(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH + INTERVAL 35 DAY)
+                  AS late FROM clean_scores)
+  GROUP BY period) WHERE n_rows > 0""")

@@ -58,6 +58,15 @@ CASES = {
     "conflicting_clinicians": (Q.conflicting_clinicians, S.CONFLICTING_CLINICIANS_SQL),
     "id_spelling_variants": (Q.id_spelling_variants, S.ID_SPELLING_VARIANTS_SQL),
     "late_file_report": (Q.late_file_report, S.LATE_FILE_REPORT_SQL),
+    "directory_monthly_load": (Q.directory_monthly_load, S.DIRECTORY_MONTHLY_LOAD_SQL),
+    "survey_monthly_load": (Q.survey_monthly_load, S.SURVEY_MONTHLY_LOAD_SQL),
+    "publish_dataset": (Q.publish_dataset, S.PUBLISH_DATASET_SQL),
+    "csv_sink_append": (Q.csv_sink_append, S.CSV_SINK_APPEND_SQL),
+    "truncate_reload": (Q.truncate_reload, S.TRUNCATE_RELOAD_SQL),
+    "create_namespace": (Q.create_namespace, S.CREATE_NAMESPACE_SQL),
+    "list_stage": (Q.list_stage, S.LIST_STAGE_SQL),
+    "load_history": (Q.load_history, S.LOAD_HISTORY_SQL),
+    "scores_raw_landing": (Q.scores_raw_landing, S.SCORES_RAW_LANDING_SQL),
 }
 
 

@@ -409,3 +409,30 @@ def unmatched_survey_orgs(survey: DataFrame, directory: DataFrame) -> DataFrame:
         .distinct()
     )
     return ids.join(dir_keys, "_k", "left_anti").select("org_pac_id", "n_rows")
+
+
+def name_duplicate_candidates(directory: DataFrame) -> DataFrame:
+    """Groups of two or more clinician ids with the same normalised last and
+    first name, school and graduation year."""
+    from careflow.functions.text import normalise_name
+
+    keyed = (
+        directory.filter(
+            F.col("NPI").isNotNull() & F.col("Last_name").isNotNull() & F.col("First_name").isNotNull()
+            & F.col("Med_sch").isNotNull() & F.col("Grd_yr").isNotNull()
+        )
+        .select("NPI", "Last_name", "First_name", "Med_sch", "Grd_yr")
+        .distinct()
+        .select(
+            "NPI", "Med_sch", "Grd_yr",
+            normalise_name("Last_name").alias("last_norm"),
+            normalise_name("First_name").alias("first_norm"),
+        )
+    )
+    key = ["last_norm", "first_norm", "Med_sch", "Grd_yr"]
+    return (
+        keyed.select(*key, "NPI").distinct()
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("n_npi"), F.array_sort(F.collect_list("NPI")).alias("npis"))
+        .filter(F.col("n_npi") >= 2)
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careflow.operators import history, manifest, upserts, validation
+from careflow.operators import graph, history, manifest, models, sketches, upserts, validation
 from careflow.plans import dashboards, loads, reports, views
 from careflow.schemas import DIRECTORY_SCHEMA, SURVEY_SCHEMA
 from careflow.session import new_work_dir
@@ -511,3 +511,66 @@ def scores_raw_landing(spark: SparkSession, root: str) -> DataFrame:
     zone = new_work_dir(spark, "raw-landing")
     z = RawZone.load(spark, root)
     return manifest.land_raw_feed(spark, z.scores, z.landed, "scores", zone)
+
+
+# ------------------------------------------------------------- networks
+
+
+def org_affiliation_components(spark: SparkSession, root: str) -> DataFrame:
+    """Organisation networks linked by shared clinicians, labelled by their
+    smallest organisation id."""
+    return graph.org_affiliation_components(reports.npi_org_pairs(_directory(spark, root)))
+
+
+def name_duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Different clinician ids sharing a normalised name, school and year."""
+    return reports.name_duplicate_candidates(_directory(spark, root))
+
+
+# --------------------------------------------------------- approximate reports
+
+
+def approx_distinct_clinicians_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct clinicians per state."""
+    return sketches.approx_distinct_by(_directory(spark, root), "State", "NPI")
+
+
+def approx_experience_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of experience per specialty."""
+    values = reports.experience_per_specialty_clinician(_directory(spark, root))
+    return sketches.approx_quantiles_by(values, "pri_spec", "years")
+
+
+def approx_top_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Schools holding at least one percent of directory rows."""
+    return sketches.frequent_values(_directory(spark, root), "Med_sch", 0.01)
+
+
+def stratified_sample_by_state(
+    spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7
+) -> DataFrame:
+    """About ``fraction`` of the cleaned directory rows of every state."""
+    d = _directory(spark, root)
+    return sketches.bernoulli_sample(d, fraction, seed).select(
+        "NPI", "Ind_enrl_ID", "org_pac_id", "State", "City", "pri_spec", "Years_exp", "zipcode"
+    )
+
+
+# ------------------------------------------------------------------- models
+
+
+def telehealth_adoption_model(spark: SparkSession, root: str) -> DataFrame:
+    """Telehealth probability for held-out clinicians from their profile."""
+    return models.telehealth_adoption_model(_directory(spark, root))
+
+
+def final_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted final score before bonus for held-out score rows."""
+    return models.final_score_model(RawZone.load(spark, root).scores)
+
+
+def org_measure_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of organisations with similar patient-experience profiles."""
+    pivot = reports.org_measure_pivot(RawZone.load(spark, root).survey_delivery())
+    rates = [c for c in pivot.columns if c.startswith("rate_")]
+    return models.org_measure_clusters(pivot, rates)

@@ -222,14 +222,86 @@ def create_namespace(spark: SparkSession, root: str, prefix: str = DATABASE, res
     return names
 
 
-def register_typed_views(spark: SparkSession, zones: Zones, current_period: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Register the four views over the refreshed typed tables' current periods."""
+def register_typed_views(spark: SparkSession, zones: Zones) -> dict[str, DataFrame]:
+    """Register the four views over the refreshed typed tables: the latest
+    period of the directory and survey tables, and all loaded scores."""
     def current(feed: str) -> DataFrame:
         t = spark.table(f"{DATABASE}.{TABLE_NAMES[feed]}")
         latest = t.agg(F.max("period")).scalar()
         return t.filter(F.col("period") == latest).drop("period")
 
-    survey, directory = current("survey"), current("directory")
-    scores = spark.read.parquet(f"{zones.tables}/scores")
     score_cols = [f.name for f in TYPED_SCHEMAS["scores"].fields]
-    return views.register_views(survey, directory, scores.select(*score_cols))
+    scores = spark.table(ensure_score_table(spark, zones)).select(*score_cols)
+    return views.register_views(current("survey"), current("directory"), scores)
+
+
+def table_count(spark: SparkSession, table: str, name: str) -> DataFrame:
+    return spark.table(table).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("table_name"), "n_rows"
+    )
+
+
+def monthly_refresh_all(
+    spark: SparkSession,
+    raw_root: str,
+    raw_zone: str,
+    zones: Zones,
+    period: str,
+    retries: int = 1,
+) -> DataFrame:
+    """Scheduled refresh of all three feeds for ``period``.
+
+    Runs the directory and survey loads for ``period`` where that feed has
+    files, then catches the score load up on every pending file. Each step
+    is retried ``retries`` times and the run fails if it still fails. The
+    views are registered over the refreshed tables. Returns the row count
+    of each typed table.
+    """
+    from careflow.streaming import ingest
+
+    landed = landings.read_raw(spark, raw_root, "landed_files")
+    feeds = {
+        r.feed
+        for r in landed.filter(F.col("period") == period).select("feed").distinct().collect()
+    }
+    if "directory" in feeds:
+        with_retry(lambda: directory_monthly_load(spark, raw_root, zones, period), retries)
+    if "survey" in feeds:
+        with_retry(lambda: survey_monthly_load(spark, raw_root, zones, period), retries)
+    score_table = f"{zones.tables}/scores"
+
+    def catch_up() -> None:
+        ingest.run_until_caught_up(
+            lambda now: ingest.start_scores_auto_ingest(
+                spark, raw_zone, landed, score_table, f"{zones.tables}/_progress/scores", now
+            )
+        )
+
+    with_retry(catch_up, retries)
+    directory = ensure_period_table(spark, zones, "directory")
+    survey = ensure_period_table(spark, zones, "survey")
+    scores = ensure_score_table(spark, zones)
+    register_typed_views(spark, zones)
+    return (
+        table_count(spark, directory, "directory")
+        .unionByName(table_count(spark, survey, "survey"))
+        .unionByName(table_count(spark, scores, "scores"))
+    )
+
+
+SCORE_TABLE_DDL = (
+    "path string, loaded_at timestamp, " + _ddl(TYPED_SCHEMAS["scores"])
+)
+
+
+def ensure_score_table(spark: SparkSession, zones: Zones, database: str = DATABASE) -> str:
+    """The typed score table (written by the streaming load) in the catalog."""
+    ensure_database(spark, zones, database)
+    name = f"{database}.scores"
+    location = f"{zones.tables}/scores"
+    current = table_location(spark, name)
+    if current is not None and _bare(current) != _bare(location):
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({SCORE_TABLE_DDL}) USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return name

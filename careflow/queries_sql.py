@@ -716,3 +716,11 @@ SELECT * FROM (
   FROM (SELECT *, epoch(landed_at) > epoch(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH + INTERVAL 35 DAY)
                   AS late FROM clean_scores)
   GROUP BY period) WHERE n_rows > 0""")
+
+URL_CSV_SCAN_SQL = CSV_SCAN_GZIP_SQL
+MONTHLY_REFRESH_ALL_SQL = with_ctes(
+    _DIR_BY_PERIOD, _SURVEY_ALL_PERIODS, _SCORES_FIRST,
+    body="""SELECT 'directory' AS table_name, count(*) AS n_rows FROM clean_directory
+UNION ALL SELECT 'survey', count(*) FROM clean_survey
+UNION ALL SELECT 'scores', count(*) FROM clean_scores""",
+)

@@ -32,9 +32,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_list(values: Sequence[str]) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
 def null_tokens_to_null(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """NULL when the value is exactly one of ``tokens``, else the value."""
-    c = _col(c)
+    """NULL when the value is exactly one of ``tokens``, else the value.
+
+    For a column name the rule is one SQL expression (a single call into the
+    JVM rather than one per token); Catalyst turns the IN list into a hashed
+    set lookup either way.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({_sql_list(tuple(tokens))}) THEN NULL ELSE {name} END")
     return F.when(~c.isin(list(tokens)), c)
 
 

@@ -82,10 +82,16 @@ def standardize_headers(df: DataFrame, feed: str) -> DataFrame:
 
 
 def apply_null_tokens(
-    df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS
+    df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS,
+    ids: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace missing-value tokens by NULL in the given text columns."""
-    return df.withColumns({c: null_tokens_to_null(c, tokens) for c in columns})
+    """Replace missing-value tokens by NULL in the given text columns, and
+    apply the id rule to the columns named in ``ids``, in one projection."""
+    rules = {}
+    for c in columns:
+        v = null_tokens_to_null(c, tokens)
+        rules[c] = canonical_id(v) if c in ids else v
+    return df.withColumns(rules)
 
 
 def _keep(df: DataFrame, keep: Sequence[str]) -> list[str]:
@@ -109,8 +115,7 @@ def prepare_survey(
     ``_patient_count`` (typed) and ``reasons`` (why a row cannot be loaded).
     """
     df = standardize_headers(df, "survey")
-    df = apply_null_tokens(df, SURVEY_FEED_COLUMNS, tokens)
-    df = df.withColumn("org_pac_id", canonical_id("org_pac_id"))
+    df = apply_null_tokens(df, SURVEY_FEED_COLUMNS, tokens, ids=("org_pac_id",))
     fn_value = parse_decimal("fn")
     df = df.filter(fn_value.isNull() | (fn_value != F.lit(footnote)))
     rate = parse_decimal("prf_rate")
@@ -170,11 +175,13 @@ def directory_kept_text(
     """Directory rows after null tokens, the id rule, the column drop and the
     exclusion, before de-duplication: 20 text columns plus ``keep``."""
     df = standardize_headers(df, "directory")
-    df = apply_null_tokens(df, DIRECTORY_FEED_COLUMNS, tokens)
-    df = df.withColumns({"npi": canonical_id("npi"), "org_pac_id": canonical_id("org_pac_id")})
     kept = [c for c in DIRECTORY_FEED_COLUMNS if c not in DIRECTORY_DROPPED_COLUMNS]
     keep = _keep(df, keep)
-    return df.select(*keep, *kept).filter(null_safe_not_in("npi", excluded_npis))
+    rules = []
+    for c in kept:
+        v = null_tokens_to_null(c, tokens)
+        rules.append((canonical_id(v) if c in ("npi", "org_pac_id") else v).alias(c))
+    return df.select(*keep, *rules).filter(null_safe_not_in("npi", excluded_npis))
 
 
 def prepare_directory(
@@ -270,10 +277,10 @@ def directory_quarantine(
 def prepare_scores(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Score row rules: null tokens, id rule, column drop, organisation
     required, and typing of the five scores (``_<name>`` columns)."""
-    df = standardize_headers(df, "scores")
-    df = apply_null_tokens(df, SCORE_FEED_COLUMNS, tokens)
-    df = df.withColumns({"npi": canonical_id("npi"), "org_pac_id": canonical_id("org_pac_id")})
-    df = df.drop(*SCORE_DROPPED_COLUMNS).filter(F.col("org_pac_id").isNotNull())
+    df = standardize_headers(df, "scores").drop(*SCORE_DROPPED_COLUMNS)
+    kept = [c for c in SCORE_FEED_COLUMNS if c not in SCORE_DROPPED_COLUMNS]
+    df = apply_null_tokens(df, kept, tokens, ids=("npi", "org_pac_id"))
+    df = df.filter(F.col("org_pac_id").isNotNull())
     typed = {f"_{c}": parse_decimal(c) for c in SCORE_VALUE_COLUMNS}
     bad = F.exists(
         F.array(*[unreadable(c, typed[f"_{c}"]) for c in SCORE_VALUE_COLUMNS]), lambda x: x

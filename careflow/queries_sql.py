@@ -724,3 +724,22 @@ MONTHLY_REFRESH_ALL_SQL = with_ctes(
 UNION ALL SELECT 'survey', count(*) FROM clean_survey
 UNION ALL SELECT 'scores', count(*) FROM clean_scores""",
 )
+
+CLINICIAN_HISTORY_SCD2_SQL = with_ctes(_DIR_BY_PERIOD, body="""
+, seq AS (SELECT period, row_number() OVER (ORDER BY period) AS idx
+          FROM (SELECT DISTINCT period FROM landed_files WHERE feed = 'directory')),
+st AS (SELECT NPI, period, max(Telehlth) AS telehealth, min(Cred) AS cred,
+              coalesce(list_sort(list(DISTINCT org_pac_id) FILTER (WHERE org_pac_id IS NOT NULL)), []::VARCHAR[]) AS orgs
+       FROM clean_directory WHERE NPI IS NOT NULL GROUP BY NPI, period),
+x AS (SELECT st.*, seq.idx,
+             lag(seq.idx) OVER w AS prev_idx,
+             lag(telehealth) OVER w AS prev_t, lag(cred) OVER w AS prev_c, lag(orgs) OVER w AS prev_o
+      FROM st JOIN seq USING (period) WINDOW w AS (PARTITION BY NPI ORDER BY seq.idx)),
+y AS (SELECT *, sum(CASE WHEN prev_idx IS NULL OR prev_idx <> idx - 1
+                           OR prev_t IS DISTINCT FROM telehealth OR prev_c IS DISTINCT FROM cred
+                           OR prev_o IS DISTINCT FROM orgs THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY NPI ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM x)
+SELECT NPI, min(period) AS valid_from, max(period) AS valid_to, any_value(telehealth) AS telehealth,
+       any_value(cred) AS cred, any_value(orgs) AS orgs,
+       max(period) = (SELECT max(period) FROM seq) AS is_current
+FROM y GROUP BY NPI, run""")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,23 +10,33 @@ from careflow.operators import cleaning
 from careflow.sources import landings
 
 
-@dataclass(frozen=True)
 class RawZone:
-    """The three raw feeds and the landing manifest, read lazily from Parquet."""
+    """The three raw feeds and the landing manifest, each read from Parquet
+    on first use (a query touching one feed never lists the others)."""
 
-    directory: DataFrame
-    survey: DataFrame
-    scores: DataFrame
-    landed: DataFrame
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> RawZone:
-        return cls(
-            directory=landings.read_raw(spark, root, "directory_raw"),
-            survey=landings.read_raw(spark, root, "survey_raw"),
-            scores=landings.read_raw(spark, root, "score_raw"),
-            landed=landings.read_raw(spark, root, "landed_files"),
-        )
+        return cls(spark, root)
+
+    @cached_property
+    def directory(self) -> DataFrame:
+        return landings.read_raw(self.spark, self.root, "directory_raw")
+
+    @cached_property
+    def survey(self) -> DataFrame:
+        return landings.read_raw(self.spark, self.root, "survey_raw")
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return landings.read_raw(self.spark, self.root, "score_raw")
+
+    @cached_property
+    def landed(self) -> DataFrame:
+        return landings.read_raw(self.spark, self.root, "landed_files")
 
     def feed(self, feed: str) -> DataFrame:
         return {"directory": self.directory, "survey": self.survey, "scores": self.scores}[feed]

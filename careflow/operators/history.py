@@ -156,3 +156,56 @@ def late_file_report(landed: DataFrame) -> DataFrame:
         .select("file_id", "feed", "path", "period", "landed_at",
                 F.col("newer_before").cast("bigint").alias("newer_before"))
     )
+
+
+def merge_delivery_into_history(
+    history: DataFrame | None, states: DataFrame, period: str, prev_period: str | None
+) -> DataFrame:
+    """Apply one delivery's clinician states to the versioned history.
+
+    ``states`` holds (NPI, telehealth, cred, orgs) of the delivery ``period``.
+    A version open at ``prev_period`` with the same state is extended to
+    ``period``; otherwise it stays closed and a new version opens at
+    ``period``. Versions of clinicians absent from the delivery stay closed.
+    Returns the whole history (NPI, valid_from, valid_to, telehealth, cred, orgs).
+    """
+    cols = ["NPI", "valid_from", "valid_to", "telehealth", "cred", "orgs"]
+    fresh = states.select(
+        "NPI", F.lit(period).alias("valid_from"), F.lit(period).alias("valid_to"),
+        "telehealth", "cred", "orgs",
+    )
+    if history is None:
+        return fresh
+    is_open = F.col("valid_to") == F.lit(prev_period) if prev_period else F.lit(False)
+    open_versions = history.filter(is_open).alias("h")
+    s = states.alias("s")
+    same = (
+        (F.col("h.telehealth").eqNullSafe(F.col("s.telehealth")))
+        & (F.col("h.cred").eqNullSafe(F.col("s.cred")))
+        & (F.col("h.orgs").eqNullSafe(F.col("s.orgs")))
+    )
+    extended = open_versions.join(s, (F.col("h.NPI") == F.col("s.NPI")) & same, "left_semi").select(
+        "NPI", "valid_from", F.lit(period).alias("valid_to"), "telehealth", "cred", "orgs"
+    )
+    untouched = history.join(extended.select("NPI", "valid_from"), ["NPI", "valid_from"], "left_anti")
+    opened = fresh.join(extended.select("NPI"), "NPI", "left_anti")
+    return untouched.select(*cols).unionByName(extended.select(*cols)).unionByName(opened.select(*cols))
+
+
+def build_history_by_merge(
+    spark, directory_by_period: DataFrame, periods: list[str], table_path: str
+) -> DataFrame:
+    """Fold every delivery, in period order, into a history snapshot table."""
+    from careflow.sources.snapshots import SnapshotTable
+
+    table = SnapshotTable(spark, table_path)
+    states = clinician_states(directory_by_period)
+    prev = None
+    for p in periods:
+        merged = merge_delivery_into_history(
+            table.read_or_none(), states.filter(F.col("period") == p).drop("period"), p, prev
+        )
+        table.write_next(merged)
+        prev = p
+    latest = periods[-1]
+    return table.read_or_none().withColumn("is_current", F.col("valid_to") == F.lit(latest))

@@ -8,7 +8,7 @@ to rerun after a failure.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def merge_snapshot(
     spark: SparkSession,
     table_path: str,
     incoming: DataFrame,
-    merge: callable,
+    merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Merge ``incoming`` into a keyed table kept as numbered Parquet snapshots.
 
@@ -75,3 +75,48 @@ def merge_snapshot(
     current = table.read_or_none()
     combined = incoming if current is None else current.unionByName(incoming, allowMissingColumns=True)
     return table.write_next(merge(combined))
+
+
+def merge_latest(
+    spark: SparkSession,
+    table_path: str,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order: Callable[[], Column],
+    values: Sequence[str],
+) -> DataFrame:
+    """Merge ``incoming`` rows into a keyed snapshot table: new keys are
+    inserted, existing keys updated when the incoming row wins ``order``.
+
+    Merging the same rows again leaves the table unchanged.
+    """
+    cols = [*key, *values]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, key, order(), values).select(*cols)
+
+    return merge_snapshot(spark, table_path, incoming.select(*cols), merge)
+
+
+SCORE_VALUES: tuple[str, ...] = (
+    "landed_at", "file_id", "final_MIPS_score", "Quality_category_score", "PI_category_score",
+    "IA_category_score", "final_MIPS_score_without_CPB",
+)
+
+
+def score_winner_order() -> Column:
+    """Greatest landed_at, then file_id; then greatest final and quality score."""
+    return F.struct(*SCORE_VALUES)
+
+
+def merge_score_landings(spark: SparkSession, table_path: str, landing_rows: DataFrame) -> DataFrame:
+    """Merge cleaned score rows of some landings (with file_id and landed_at)
+    into the persistent latest-score table."""
+    return merge_latest(spark, table_path, landing_rows, SCORE_KEY, score_winner_order, SCORE_VALUES)
+
+
+def merge_survey_landings(spark: SparkSession, table_path: str, landing_rows: DataFrame) -> DataFrame:
+    """Merge cleaned survey rows of some landings (with period, landed_at and
+    file_id) into the persistent current-survey table."""
+    values = ("period", "landed_at", "file_id", "prf_rate", "patient_count", "Facility_Name", "measure_title")
+    return merge_latest(spark, table_path, landing_rows, SURVEY_KEY, survey_winner_order, values)

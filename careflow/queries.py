@@ -238,10 +238,12 @@ def directory_changes_between_deliveries(spark: SparkSession, root: str) -> Data
 
 
 def clinician_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned clinician history across deliveries."""
+    """Versioned clinician history, updated by merge one delivery at a time."""
     z = RawZone.load(spark, root)
-    periods = landings.feed_landings(z.landed, "directory")
-    return history.clinician_history_scd2(z.directory_by_period(), periods)
+    table = new_work_dir(spark, "history")
+    return history.build_history_by_merge(
+        spark, z.directory_by_period(), _periods(spark, root, "directory"), table
+    )
 
 
 # --------------------------------------------------------------- survey reports
@@ -269,16 +271,40 @@ def unmatched_survey_orgs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current survey result per organisation and measure."""
-    return upserts.survey_upsert_latest(RawZone.load(spark, root).survey_every_landing())
+    """One current survey result per organisation and measure, merged into a
+    persistent keyed table delivery by delivery (the latest one twice)."""
+    z = RawZone.load(spark, root)
+    rows = z.survey_every_landing()
+    table = new_work_dir(spark, "survey-upsert")
+    periods = _periods(spark, root, "survey")
+    for p in periods + periods[-1:]:
+        merged = upserts.merge_survey_landings(spark, table, rows.filter(F.col("period") == p))
+    return merged.select(
+        *upserts.SURVEY_KEY, "period", "Facility_Name", "measure_title", "prf_rate", "patient_count",
+        F.col("landed_at").alias("updated_at"),
+    )
 
 
 # ---------------------------------------------------------------- score reports
 
 
 def scores_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest score row per (clinician, organisation, source) over all landings."""
-    return reports.scores_upsert_latest(RawZone.load(spark, root).scores_every_landing())
+    """Latest score row per (clinician, organisation, source): landings are
+    merged into a persistent keyed table in two batches, in landing order,
+    and the second batch is applied twice (a rerun changes nothing)."""
+    z = RawZone.load(spark, root)
+    rows = z.scores_every_landing()
+    man = landings.feed_landings(z.landed, "scores")
+    middle = man.agg(F.percentile_approx("landed_at", 0.5)).scalar()
+    early = rows.filter(F.col("landed_at") <= middle)
+    late = rows.filter(F.col("landed_at") > middle)
+    table = new_work_dir(spark, "scores-upsert")
+    for batch in (early, late, late):
+        merged = upserts.merge_score_landings(spark, table, batch)
+    return merged.select(
+        *upserts.SCORE_KEY, "Quality_category_score", "PI_category_score", "IA_category_score",
+        "final_MIPS_score_without_CPB", "final_MIPS_score", F.col("landed_at").alias("updated_at"),
+    )
 
 
 def restated_scores_report(spark: SparkSession, root: str) -> DataFrame:

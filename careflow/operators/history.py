@@ -8,9 +8,11 @@ profile tuples, and versions are found with windows over one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from careflow.sources.snapshots import SnapshotTable
+
 PROFILE_COLUMNS: tuple[str, ...] = ("org_pac_id", "adrs_id", "Telehlth", "Cred")
 
 
@@ -193,11 +195,9 @@ def merge_delivery_into_history(
 
 
 def build_history_by_merge(
-    spark, directory_by_period: DataFrame, periods: list[str], table_path: str
+    spark: SparkSession, directory_by_period: DataFrame, periods: list[str], table_path: str
 ) -> DataFrame:
     """Fold every delivery, in period order, into a history snapshot table."""
-    from careflow.sources.snapshots import SnapshotTable
-
     table = SnapshotTable(spark, table_path)
     states = clinician_states(directory_by_period)
     prev = None

@@ -122,7 +122,7 @@ def _load_delivery(
     run = _run_id()
     published = f"{zones.clean}/{feed}/{period}/run={run}"
     write_clean(clean, published)
-    quarantine.write.mode("overwrite").parquet(f"{zones.clean}/{feed}_quarantine/{period}/run={run}")
+    quarantine.write.mode("errorifexists").parquet(f"{zones.clean}/{feed}_quarantine/{period}/run={run}")
     table = ensure_period_table(spark, zones, feed)
     staged = read_clean(spark, published, schema).withColumn("period", F.lit(period))
     replace_period(staged, table)
@@ -211,13 +211,19 @@ NAMESPACES: tuple[str, ...] = ("tables", "file_formats", "stages", "loads")
 
 
 def create_namespace(spark: SparkSession, root: str, prefix: str = DATABASE, reset: bool = True) -> list[str]:
-    """Drop (with ``reset``) and create the databases that hold the typed
-    tables, file formats, stages and continuous loads."""
+    """Create the databases that hold the typed tables, file formats, stages
+    and continuous loads; with ``reset`` an existing one is emptied first.
+
+    Emptying drops the catalog entries only: the tables are external, so no
+    file is deleted.
+    """
     names = []
     for ns in NAMESPACES:
         name = f"{prefix}_{ns}"
-        if reset:
-            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+        if reset and spark.catalog.databaseExists(name):
+            for t in spark.catalog.listTables(name):
+                if not t.isTemporary:
+                    spark.sql(f"DROP TABLE IF EXISTS {name}.`{t.name}`")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/{name}'")
         names.append(name)
     return names

@@ -500,8 +500,7 @@ def create_namespace(spark: SparkSession, root: str) -> DataFrame:
         "scores": z.scores_current(),
     }
     for feed, df in current.items():
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{feed}")
-        df.write.mode("overwrite").option("path", f"{work}/{db}/{feed}").saveAsTable(f"{db}.{feed}")
+        df.write.mode("errorifexists").option("path", f"{work}/{db}/{feed}").saveAsTable(f"{db}.{feed}")
     counts = [
         spark.table(f"{db}.{feed}").agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(db).alias("namespace"), F.lit(feed).alias("table_name"), "n_rows")

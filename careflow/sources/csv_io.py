@@ -73,8 +73,12 @@ def restore_empty(name: str):
     return F.when(c == _EMPTY_SENTINEL, F.lit("")).otherwise(c)
 
 
-def write_clean(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write rows in the clean format (pipe CSV, header, NULL as empty)."""
+def write_clean(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write rows in the clean format (pipe CSV, header, NULL as empty).
+
+    ``mode`` is Spark's save mode: 'errorifexists' (default), 'append', or
+    'overwrite' to replace what the target folder holds.
+    """
     w = df.write.mode(mode).options(**CLEAN_FORMAT)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -1,14 +1,19 @@
 """Tables kept as numbered, immutable Parquet snapshots.
 
-Each write goes to a new ``v<N>`` folder and only then becomes current by
-writing a small marker naming it, so readers never see a half-written
-snapshot and a failed or retried job leaves the previous snapshot intact.
+Each write goes to a new ``v<N>`` folder and only then becomes current, by
+adding a commit marker ``_commits/v<N>``. Nothing is ever overwritten or
+deleted: readers see the highest committed snapshot, never a half-written
+one, and a failed or retried job leaves the previous snapshot current.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_VERSION = re.compile(r"^v(\d+)$")
+
 
 class SnapshotTable:
     """A table at ``path`` with snapshots ``path/v0``, ``path/v1``, ..."""
@@ -17,32 +22,34 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
+    def _list(self, folder: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
 
     def current_version(self) -> int | None:
-        """Number of the current snapshot, from the ``_current`` marker."""
-        marker = f"{self.path}/_current"
-        fs, _, jvm = self._fs()
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(marker)):
-            return None
-        text = self.spark.read.text(marker).first()
-        return int(text[0]) if text is not None else None
+        """Highest committed snapshot number, or None for a new table."""
+        versions = [int(m.group(1)) for n in self._list(f"{self.path}/_commits") if (m := _VERSION.match(n))]
+        return max(versions) if versions else None
 
     def read_or_none(self) -> DataFrame | None:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(f"{self.path}/v{v}")
 
     def write_next(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next snapshot, make it current, and read it back."""
-        v = self.current_version()
-        nxt = 0 if v is None else v + 1
+        """Write ``df`` as the next snapshot, commit it, and read it back.
+
+        A snapshot folder left by a failed attempt is never reused: the next
+        number above every existing folder is taken.
+        """
+        taken = [int(m.group(1)) for n in self._list(self.path) if (m := _VERSION.match(n))]
+        nxt = max(taken) + 1 if taken else 0
         target = f"{self.path}/v{nxt}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         self.spark.createDataFrame([(str(nxt),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{self.path}/_current")
+            "errorifexists"
+        ).text(f"{self.path}/_commits/v{nxt}")
         return self.spark.read.parquet(target)

@@ -435,3 +435,20 @@ def name_duplicate_candidates(directory: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_npi"), F.array_sort(F.collect_list("NPI")).alias("npis"))
         .filter(F.col("n_npi") >= 2)
     )
+
+
+def score_categories_by_specialty(upserted: DataFrame, directory: DataFrame) -> DataFrame:
+    """Mean category and final scores per primary specialty.
+
+    Latest score keys are joined to the distinct (NPI, org_pac_id, pri_spec)
+    of the directory, so each key counts once per specialty it is listed with.
+    """
+    specs = directory.select("NPI", "org_pac_id", "pri_spec").distinct()
+    joined = upserted.join(specs, ["NPI", "org_pac_id"])
+    return joined.groupBy("pri_spec").agg(
+        F.count(F.lit(1)).alias("n_keys"),
+        F.avg("Quality_category_score").alias("mean_quality"),
+        F.avg("PI_category_score").alias("mean_pi"),
+        F.avg("IA_category_score").alias("mean_ia"),
+        F.avg("final_MIPS_score").alias("mean_final"),
+    )

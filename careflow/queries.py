@@ -599,3 +599,11 @@ def org_measure_clusters(spark: SparkSession, root: str) -> DataFrame:
     pivot = reports.org_measure_pivot(RawZone.load(spark, root).survey_delivery())
     rates = [c for c in pivot.columns if c.startswith("rate_")]
     return models.org_measure_clusters(pivot, rates)
+
+
+def score_categories_by_specialty(spark: SparkSession, root: str) -> DataFrame:
+    """Mean quality, promoting-interoperability, improvement-activity and
+    final scores per primary specialty of the current directory."""
+    z = RawZone.load(spark, root)
+    latest = reports.scores_upsert_latest(z.scores_every_landing())
+    return reports.score_categories_by_specialty(latest, z.directory_delivery())

@@ -743,3 +743,12 @@ SELECT NPI, min(period) AS valid_from, max(period) AS valid_to, any_value(telehe
        any_value(cred) AS cred, any_value(orgs) AS orgs,
        max(period) = (SELECT max(period) FROM seq) AS is_current
 FROM y GROUP BY NPI, run""")
+
+SCORE_CATEGORIES_BY_SPECIALTY_SQL = with_ctes(_SCORES_EVERY, _DIRECTORY, body=f"""
+SELECT d.pri_spec, count(*) AS n_keys, avg(u.Quality_category_score) AS mean_quality,
+       avg(u.PI_category_score) AS mean_pi, avg(u.IA_category_score) AS mean_ia,
+       avg(u.final_MIPS_score) AS mean_final
+FROM {_UPSERT_BODY} u
+JOIN (SELECT DISTINCT NPI, org_pac_id, pri_spec FROM clean_directory) d
+  ON u.NPI = d.NPI AND u.org_pac_id = d.org_pac_id
+GROUP BY d.pri_spec""")

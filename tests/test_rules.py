@@ -58,6 +58,7 @@ def _directory_rows(spark, rows):
 
 
 def test_clean_directory_rules(spark):
+    # Clinician ids and names here are made up for the test.
     common = {"ind_enrl_id": "I1", "last_name": "L", "first_name": "F", "pri_spec": "S",
               "state": "TX", "adrs_id": "A1", "grd_yr": "2000.0", "num_org_mem": "12.0"}
     rows = [
@@ -115,7 +116,8 @@ def test_clean_scores_requires_org(spark):
 
 @pytest.fixture()
 def typed_directory(spark):
-    """The small typed directory of the view cases (other columns constant)."""
+    """The small typed directory of the view cases (other columns constant);
+    ids, schools and cities are made up for the test."""
     rows = [
         ("101", "I1", "F", None, "ALPHA", 10.0, 1, "42.0", 5, "AUSTIN", "TX"),
         ("101", "I2", "F", "MD", "BETA", 20.0, 1, "42.0", 5, "AUSTIN", "TX"),

@@ -81,6 +81,7 @@ def test_name_duplicates_match_brute_force(spark):
 
 
 def test_name_normalisation_ignores_case_and_spaces(spark):
+    # Names made up for the test; the third uses a full-width letter.
     rows = [("1", " o'neil ", "ann", "S", 2000.0), ("2", "O'NEIL", "  ANN", "S", 2000.0),
             ("3", "Ｏ'NEIL", "Ann", "S", 2000.0), ("4", "OTHER", "ANN", "S", 2000.0)]
     df = spark.createDataFrame(rows, "NPI string, Last_name string, First_name string, "

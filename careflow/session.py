@@ -20,6 +20,21 @@ SESSION_DEFAULTS: dict[str, str] = {
 }
 
 
+# Sizing for a cluster reading tens of terabytes (applied when no master is
+# given, i.e. under spark-submit, unless overridden). Scans take 512 MiB
+# splits (about 200 thousand tasks per 100 TiB rather than 800 thousand).
+# The directory de-duplication shuffles most of the directory's bytes, so
+# shuffles start with many partitions and adaptive execution coalesces them
+# towards 512 MiB each; skewed join partitions above 1 GiB are split.
+CLUSTER_DEFAULTS: dict[str, str] = {
+    "spark.sql.files.maxPartitionBytes": str(512 << 20),
+    "spark.sql.shuffle.partitions": "65536",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(512 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "careflow",
@@ -31,6 +46,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
+    if not master:
+        conf.update(CLUSTER_DEFAULTS)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -223,3 +223,20 @@ def id_spelling_variants(
         )
         .filter(F.col("n_spellings") > 1)
     )
+
+
+def survey_org_quarantine_rate(prepared: DataFrame) -> DataFrame:
+    """Per delivery and organisation: survey rows, rows the typed table cannot
+    take (unreadable rate or count), and their share.
+
+    ``prepared`` is the output of ``cleaning.prepare_survey`` with a period
+    column (footnote-1 rows already removed); rows without organisation are
+    left out.
+    """
+    bad = F.size(F.col("reasons")) > 0
+    return (
+        prepared.filter(F.col("org_pac_id").isNotNull())
+        .groupBy("period", F.col("org_pac_id").alias("org_PAC_ID"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(bad, 1)).alias("quarantined"))
+        .withColumn("share", F.col("quarantined") / F.col("rows"))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careflow.operators import graph, history, manifest, models, sketches, upserts, validation
+from careflow.operators import cleaning, graph, history, manifest, models, sketches, upserts, validation
 from careflow.plans import dashboards, loads, reports, views
 from careflow.schemas import DIRECTORY_SCHEMA, SURVEY_SCHEMA
 from careflow.session import new_work_dir
@@ -607,3 +607,10 @@ def score_categories_by_specialty(spark: SparkSession, root: str) -> DataFrame:
     z = RawZone.load(spark, root)
     latest = reports.scores_upsert_latest(z.scores_every_landing())
     return reports.score_categories_by_specialty(latest, z.directory_delivery())
+
+
+def survey_org_quarantine_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each organisation's survey rows that cannot be loaded, per delivery."""
+    z = RawZone.load(spark, root)
+    rows = landings.all_deliveries_rows(z.survey, z.landed, "survey", "period")
+    return validation.survey_org_quarantine_rate(cleaning.prepare_survey(rows))

@@ -752,3 +752,16 @@ FROM {_UPSERT_BODY} u
 JOIN (SELECT DISTINCT NPI, org_pac_id, pri_spec FROM clean_directory) d
   ON u.NPI = d.NPI AND u.org_pac_id = d.org_pac_id
 GROUP BY d.pri_spec""")
+
+SURVEY_ORG_QUARANTINE_RATE_SQL = with_ctes(
+    latest_landing_cte("survey", "latest_survey"),
+    body=f"""
+, t AS (SELECT l.period, {canon(nt('org_pac_id'))} AS org, {nt('prf_rate')} AS rate,
+               {nt('patient_count')} AS cnt, {nt('fn')} AS fn
+        FROM survey_raw s JOIN latest_survey l USING (file_id))
+SELECT period, org AS org_PAC_ID, count(*) AS rows,
+       count(*) FILTER (WHERE {bad('rate', dec('rate'))} OR {bad('cnt', integer('cnt'))}) AS quarantined,
+       count(*) FILTER (WHERE {bad('rate', dec('rate'))} OR {bad('cnt', integer('cnt'))}) / count(*) AS share
+FROM t WHERE org IS NOT NULL AND ({dec('fn')} IS NULL OR {dec('fn')} <> 1.0)
+GROUP BY period, org""",
+)

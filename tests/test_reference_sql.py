@@ -60,6 +60,7 @@ CASES = {
     "late_file_report": (Q.late_file_report, S.LATE_FILE_REPORT_SQL),
     "clinician_history_scd2": (Q.clinician_history_scd2, S.CLINICIAN_HISTORY_SCD2_SQL),
     "score_categories_by_specialty": (Q.score_categories_by_specialty, S.SCORE_CATEGORIES_BY_SPECIALTY_SQL),
+    "survey_org_quarantine_rate": (Q.survey_org_quarantine_rate, S.SURVEY_ORG_QUARANTINE_RATE_SQL),
     "directory_monthly_load": (Q.directory_monthly_load, S.DIRECTORY_MONTHLY_LOAD_SQL),
     "survey_monthly_load": (Q.survey_monthly_load, S.SURVEY_MONTHLY_LOAD_SQL),
     "publish_dataset": (Q.publish_dataset, S.PUBLISH_DATASET_SQL),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from careflow.functions.columns import NULL_TOKENS, null_tokens_to_null, parse_decimal
 
-CATEGORICAL_FEATURES: tuple[str, ...] = ("pri_spec", "Cred", "gndr", "State")
+CATEGORICAL_FEATURES: tuple[str, ...] = ("pri_spec", "Cred", "gndr", "State", "decade")
 
 
 def held_out(id_col: Column) -> Column:
@@ -28,15 +28,16 @@ def held_out(id_col: Column) -> Column:
 
 def telehealth_examples(directory: DataFrame) -> DataFrame:
     """One example per clinician: label = offers telehealth on any row;
-    features from specialty, credential, graduation year, gender and state."""
-    return (
-        directory.filter(F.col("NPI").isNotNull())
-        .groupBy("NPI")
-        .agg(
-            F.max((F.col("Telehlth") == 1).cast("int")).alias("label"),
-            *[F.coalesce(F.min(c), F.lit("(missing)")).alias(c) for c in CATEGORICAL_FEATURES],
-            F.max("Grd_yr").alias("Grd_yr"),
-        )
+    features from specialty, credential (spelling normalised: 'M.D.' and
+    'md' are 'MD'), graduation year and decade, gender and state."""
+    rows = directory.filter(F.col("NPI").isNotNull()).withColumns({
+        "Cred": F.upper(F.regexp_replace("Cred", r"[^A-Za-z]", "")),
+        "decade": (F.floor(F.col("Grd_yr") / 10) * 10).cast("int").cast("string"),
+    })
+    return rows.groupBy("NPI").agg(
+        F.max((F.col("Telehlth") == 1).cast("int")).alias("label"),
+        *[F.coalesce(F.min(c), F.lit("(missing)")).alias(c) for c in CATEGORICAL_FEATURES],
+        F.max("Grd_yr").alias("Grd_yr"),
     )
 
 

@@ -446,14 +446,14 @@ GROUP BY org_PAC_ID""")
 
 SURVEY_UPSERT_LATEST_SQL = with_ctes(_SURVEY_EVERY, body="""
 SELECT org_PAC_ID, measure_cd, period, Facility_Name, measure_title, prf_rate, patient_count,
-       landed_at AS updated_at FROM (
+       timezone('UTC', landed_at) AS updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY org_PAC_ID, measure_cd ORDER BY period DESC, landed_at DESC,
       file_id DESC, prf_rate DESC NULLS LAST, patient_count DESC NULLS LAST, Facility_Name DESC NULLS LAST,
       measure_title DESC NULLS LAST) AS rn
   FROM clean_survey WHERE org_PAC_ID IS NOT NULL) WHERE rn = 1""")
 
 _UPSERT_BODY = """(SELECT NPI, org_pac_id, source, Quality_category_score, PI_category_score, IA_category_score,
-       final_MIPS_score_without_CPB, final_MIPS_score, landed_at AS updated_at FROM (
+       final_MIPS_score_without_CPB, final_MIPS_score, timezone('UTC', landed_at) AS updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY NPI, org_pac_id, source ORDER BY landed_at DESC, file_id DESC,
       final_MIPS_score DESC NULLS LAST, Quality_category_score DESC NULLS LAST, PI_category_score DESC NULLS LAST,
       IA_category_score DESC NULLS LAST, final_MIPS_score_without_CPB DESC NULLS LAST) AS rn
@@ -621,7 +621,7 @@ FROM (SELECT org_pac_id, {canon('org_pac_id')} AS canonical FROM (
 GROUP BY canonical HAVING count(DISTINCT org_pac_id) > 1"""
 
 LATE_FILE_REPORT_SQL = """
-SELECT l.file_id, l.feed, l.path, l.period, l.landed_at, count(*) AS newer_before
+SELECT l.file_id, l.feed, l.path, l.period, timezone('UTC', l.landed_at) AS landed_at, count(*) AS newer_before
 FROM landed_files l JOIN landed_files o ON o.feed = l.feed AND o.period > l.period AND o.landed_at < l.landed_at
 GROUP BY l.file_id, l.feed, l.path, l.period, l.landed_at"""
 
@@ -653,7 +653,7 @@ PUBLISH_DATASET_SQL = with_ctes(
 )
 LIST_STAGE_SQL = with_ctes(
     latest_landing_cte("scores", "latest_scores"),
-    body="""SELECT l.path, f.n_bytes AS size, l.landed_at AS last_modified
+    body="""SELECT l.path, f.n_bytes AS size, timezone('UTC', l.landed_at) AS last_modified
 FROM latest_scores l JOIN landed_files f USING (file_id)""",
 )
 SCORES_RAW_LANDING_SQL = with_ctes(
@@ -688,7 +688,7 @@ kept AS (SELECT file_id, count(*) AS n FROM (
                                     for c in ("org_pac_id", *SCORE_VALUES)) + f""" FROM score_raw s) t
   WHERE org_pac_id IS NOT NULL AND {' AND '.join(f'NOT {bad(c, dec(c))}' for c in SCORE_VALUES)}
   GROUP BY file_id)
-SELECT w.file_id, w.path, w.landed_at AS loaded_at,
+SELECT w.file_id, w.path, timezone('UTC', w.landed_at) AS loaded_at,
        CASE WHEN f.file_id IS NOT NULL THEN 'loaded' ELSE 'skipped' END AS status,
        coalesce(p.n, 0) AS rows_parsed,
        CASE WHEN f.file_id IS NOT NULL THEN coalesce(k.n, 0) ELSE 0 END AS rows_loaded
@@ -697,7 +697,7 @@ FROM win w LEFT JOIN firsts f USING (file_id) LEFT JOIN parsed p USING (file_id)
 
 SCORES_CLEAN_ON_ARRIVAL_SQL = with_ctes(_SCORES_FIRST, body=f"SELECT path, {_SCORE_COLS} FROM clean_scores")
 SCORES_AUTO_INGEST_SQL = with_ctes(
-    _SCORES_FIRST, body=f"SELECT path, landed_at AS loaded_at, {_SCORE_COLS} FROM clean_scores"
+    _SCORES_FIRST, body=f"SELECT path, timezone('UTC', landed_at) AS loaded_at, {_SCORE_COLS} FROM clean_scores"
 )
 INGEST_RESTART_CATCHUP_SQL = SCORES_AUTO_INGEST_SQL
 SURVEY_AUTO_INGEST_SQL = with_ctes(_SURVEY_FIRST, body=f"SELECT period, path, {_SURVEY_COLS} FROM clean_survey")
@@ -706,7 +706,7 @@ SELECT source, count(*) AS n_rows, count(DISTINCT path) AS n_files, avg(final_MI
        max(final_MIPS_score) AS max_final FROM clean_scores GROUP BY source""")
 STREAM_SURVEY_FIRST_SEEN_SQL = with_ctes(_SURVEY_FIRST, body="""
 SELECT org_PAC_ID, measure_cd, period, arg_min(path, (landed_at, file_id)) AS first_path,
-       min(landed_at) AS first_landed_at, count(*) AS n_rows
+       timezone('UTC', min(landed_at)) AS first_landed_at, count(*) AS n_rows
 FROM clean_survey WHERE org_PAC_ID IS NOT NULL GROUP BY org_PAC_ID, measure_cd, period""")
 STREAM_PERIOD_COUNTS_WITH_LATENESS_SQL = with_ctes(_SCORES_FIRST, body="""
 SELECT * FROM (

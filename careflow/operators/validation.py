@@ -240,3 +240,15 @@ def survey_org_quarantine_rate(prepared: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(bad, 1)).alias("quarantined"))
         .withColumn("share", F.col("quarantined") / F.col("rows"))
     )
+
+
+def directory_quarantine_by_org(prepared: DataFrame) -> DataFrame:
+    """Per delivery, organisation and reason: de-duplicated directory rows the
+    typed table cannot take. ``prepared`` is ``cleaning.prepare_directory``
+    output with a period column; a row failing two rules counts under each."""
+    return (
+        prepared.filter(F.size("reasons") > 0)
+        .select("period", "org_pac_id", F.explode("reasons").alias("reason"))
+        .groupBy("period", "org_pac_id", "reason")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )

@@ -614,3 +614,10 @@ def survey_org_quarantine_rate(spark: SparkSession, root: str) -> DataFrame:
     z = RawZone.load(spark, root)
     rows = landings.all_deliveries_rows(z.survey, z.landed, "survey", "period")
     return validation.survey_org_quarantine_rate(cleaning.prepare_survey(rows))
+
+
+def directory_quarantine_by_org(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined directory rows per delivery, organisation and reason."""
+    z = RawZone.load(spark, root)
+    rows = landings.all_deliveries_rows(z.directory, z.landed, "directory", "period")
+    return validation.directory_quarantine_by_org(cleaning.prepare_directory(rows, keep=("period",)))

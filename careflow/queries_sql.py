@@ -765,3 +765,13 @@ SELECT period, org AS org_PAC_ID, count(*) AS rows,
 FROM t WHERE org IS NOT NULL AND ({dec('fn')} IS NULL OR {dec('fn')} <> 1.0)
 GROUP BY period, org""",
 )
+
+_DIR_QUARANTINE_REASONS = f"""
+  SELECT period, org_pac_id, 'telehealth_invalid' AS reason FROM dir_kept WHERE {_tele('telehlth')} IS NULL
+  UNION ALL SELECT period, org_pac_id, 'members_invalid' FROM dir_kept
+    WHERE {bad('num_org_mem', integer('num_org_mem'))}
+  UNION ALL SELECT period, org_pac_id, 'grad_year_invalid' FROM dir_kept WHERE {bad('grd_yr', dec('grd_yr'))}"""
+
+DIRECTORY_QUARANTINE_BY_ORG_SQL = with_ctes(_DIR_BY_PERIOD, body=f"""
+SELECT period, org_pac_id, reason, count(*) AS n_rows FROM ({_DIR_QUARANTINE_REASONS})
+GROUP BY period, org_pac_id, reason""")

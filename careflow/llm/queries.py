@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import mixing, packing, quality, secret_scan, sharding
+from careflow.llm import mixing, packing, quality, secret_scan, sharding, token_files
 from careflow.llm.tables import documents, words
+from careflow.session import new_work_dir
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -16,6 +20,19 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(*first, *quality.SHARES, *(f"max_{c}" for c in quality.SHARES))
 
 
+def token_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, written to seekable files and read back.
+
+    The tokenizer's definition lies in the folder that TOKENIZER_DIR names.
+    """
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    folder = new_work_dir(spark, "tokens")
+    files = token_files.write_tokens(documents(spark, root), folder, definition, end_id=2)
+    return token_files.read_tokens(files).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
+
+
 def packed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Length bucket and batch of every document, its length taken in words."""
     sized = documents(spark, root).select("doc_id", F.size(words(F.col("text"))).alias("n_tokens"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import mixing, packing, quality, secret_scan, sharding, token_files
+from careflow.llm import language, mixing, packing, quality, secret_scan, sharding, token_files
 from careflow.llm.tables import documents, words
 from careflow.session import new_work_dir
 
@@ -75,3 +75,16 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     mix = mixing.mixture(documents(spark, root))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def _fold(n: int) -> Column:
+    """A document's fold out of ``n``, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; the model never sees the documents held out."""
+    docs = documents(spark, root)
+    held_out = _fold(4) == 2
+    model = language.train(docs, F.when(~held_out, F.col("lang")))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careflow.llm.arrow_words import small_slices
 from careflow.llm.tables import stored
 
 IDS_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -96,15 +97,6 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def small_slices(batch: pa.RecordBatch, column: str, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Pieces of a batch with about ``most`` bytes of text, one row at least."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(size // most)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def write_file(out, documents: Iterable[tuple[int | None, bytes]]) -> tuple[int, int]:
     """Writes (doc_id, ids) pairs to a binary file; returns documents and tokens."""
     packer, entries, doc_ids, tokens = zstandard.ZstdCompressor(level=3), [], [], 0

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import language, mixing, packing, quality, secret_scan, sharding, token_files
+from careflow.llm import language, mixing, packing, quality, secret_scan, sharding, token_files, toxicity
 from careflow.llm.tables import documents, words
 from careflow.session import new_work_dir
 
@@ -88,3 +88,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(4) == 2
     model = language.train(docs, F.when(~held_out, F.col("lang")))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; labels of the documents held out are never read."""
+    docs, held_out = documents(spark, root), _fold(3) == 1
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
+    return toxicity.score(docs, toxicity.train(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

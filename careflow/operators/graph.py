@@ -50,8 +50,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges in any order: their number and two combined hashes."""
+    return tuple(
+        edges.agg(
+            F.count(F.lit(1)),
+            F.bit_xor(F.xxhash64("src", "dst")),
+            F.bit_xor(F.xxhash64("dst", F.lit(1), "src")),
+        ).first()
+    )
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -65,13 +72,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     shared_dir(edges.sparkSession)
     current = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     current = current.checkpoint()
+    before = _fingerprint(current)
     for _ in range(max_rounds):
         large = _large_star(current).checkpoint()
         small = _small_star(large).checkpoint()
-        if _same_edges(current, large) and _same_edges(large, small):
-            current = small
-            break
+        after = _fingerprint(small)
         current = small
+        if before == after == _fingerprint(large):
+            break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     both = _both_ways(current)

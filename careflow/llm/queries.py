@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import language, mixing, packing, quality, secret_scan, sharding, token_files, toxicity
+from careflow.llm import jaccard_join, language, mixing, packing, quality, secret_scan, sharding, token_files, toxicity
 from careflow.llm.tables import documents, words
 from careflow.session import new_work_dir
 
@@ -97,3 +97,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, toxicity.train(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to."""
+    return jaccard_join.similar_groups(documents(spark, root))

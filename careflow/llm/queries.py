@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import jaccard_join, language, mixing, packing, quality, secret_scan, sharding, token_files, toxicity
-from careflow.llm.tables import documents, words
+from careflow.llm import hamming_search, jaccard_join, language, mixing, packing, quality, secret_scan, sharding, token_files, toxicity
+from careflow.llm.tables import documents, stored, words
 from careflow.session import new_work_dir
 
 
@@ -102,3 +102,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return jaccard_join.similar_groups(documents(spark, root))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one, by their binary codes."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    codes = stored(hamming_search.binary_codes(vectors, "vec_id", "embedding"), "binary-codes")
+    found = hamming_search.nearest(codes, codes.where("id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "distance")

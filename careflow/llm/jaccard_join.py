@@ -9,7 +9,8 @@ all others. Two facts shape the join:
   close enough shares one. Each anchor belongs to its smallest document, the
   pivot, and a document lies in the region of every pivot it shares an
   anchor with. Boundary documents are so replicated into all regions where a
-  partner may be.
+  partner may be. It leaves those that hold so few of its anchors that any
+  partner must share others.
 * Within a region distances do tell documents apart. The join takes one
   pivot after the other, links what is close, and leaves out every pair that
   the triangle inequality or an existing link already decides.
@@ -36,6 +37,10 @@ from careflow.operators.graph import connected_components
 REMEMBERED = 8
 
 
+# Close documents share one anchor and one more for every so many shingles.
+SHINGLES_PER_SPARE = 16
+
+
 def shingle_sets(texts: pa.Array, width: int, common: np.ndarray) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit numbers.
 
@@ -110,8 +115,8 @@ def anchored(docs: DataFrame, width: int, percent: int, common) -> DataFrame:
         for batch in batches:
             for piece in small_slices(batch, "text"):
                 sets = list(shingle_sets(piece["text"], width, common.value))
-                # With at least percent of both sets in common, one shingle lies among these.
-                shown = [s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) for s in sets]
+                # With at least percent of both sets in common, 1 + spare shingles lie among these.
+                shown = [s[: len(s) - -(-percent * len(s) // 100) + 1 + len(s) // SHINGLES_PER_SPARE].view(np.int64) for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in shown])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -215,17 +220,24 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85, block_row
     shown = stored(anchored(docs, width, percent, common), "shingle-anchors")
     # Equal sets are joined through their smallest document.
     twins = shown.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("first"), F.min_by("anchors", "doc_id").alias("anchors")
+        F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.min_by("anchors", "doc_id").alias("anchors")
     )
-    posted = twins.select("first", F.explode("anchors").alias("anchor"))
+    posted = twins.select("first", "size", F.explode("anchors").alias("anchor"))
     by_anchor = Window.partitionBy("anchor")
     regions = (
         posted.withColumns({"region": F.min("first").over(by_anchor), "n": F.count("*").over(by_anchor)})
         .where("n > 1")
-        .select("region", F.col("first").alias("doc_id"))
-        .distinct()
+        .groupBy("region", F.col("first").alias("doc_id"), "size")
+        .agg(F.count("*").alias("held"))
+    )
+    # Two partners may together leave regions with fewer anchors than they
+    # share. The smaller partner has percent of the larger one's size at least.
+    by_size = Window.partitionBy("doc_id").orderBy("held", "region").rowsBetween(Window.unboundedPreceding, 0)
+    leaves = F.floor(F.floor(F.floor(F.col("size") * percent / 100) / SHINGLES_PER_SPARE) / 2)
+    regions = stored(
+        regions.withColumn("so_far", F.sum("held").over(by_size)).where(F.col("so_far") > leaves).select("region", "doc_id"),
+        "regions",
     )
-    regions = stored(regions, "regions")
     blocks = regions.groupBy("region").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     # A region of several blocks is joined for every pair of them.
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")

@@ -98,7 +98,7 @@ def common_shingles(docs: DataFrame, width: int, least: int = 3, most: int = 1 <
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in small_slices(batch, "text", 32 << 20):
+            for piece in small_slices(batch, "text"):
                 shingles, n = np.unique(np.concatenate(list(shingle_sets(piece["text"], width, nothing))), return_counts=True)
                 often = n >= least
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["s", "n"])
@@ -245,12 +245,14 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85, block_row
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other),
     )
-    placed = (
-        regions.join(blocks, "region")
-        .select("region", "doc_id", F.explode(F.when(F.col("blocks") > 2, F.array_except(pairs, F.array(own * F.col("blocks") + own))).otherwise(F.array(F.lit(0)))).alias("block"))
+    several = F.array_except(pairs, F.array(own * F.col("blocks") + own))
+    placed = regions.join(blocks, "region").select(
+        "region", "doc_id", F.explode(F.when(F.col("blocks") > 2, several).otherwise(F.array(F.lit(0)))).alias("block")
     )
+    # The list of members grows with the corpus, so it is never broadcast.
     members = (
-        placed.join(docs.select("doc_id", "text"), "doc_id")
+        placed.hint("merge")
+        .join(docs.select("doc_id", "text"), "doc_id")
         .select("region", "block", "doc_id", "text")
         .repartition("region", "block")
         .sortWithinPartitions("region", "block", "doc_id")

@@ -86,7 +86,7 @@ class WordTokenizer:
             pairs.append((stem, word[len(stem) :]))
         known = self._learn({part for pair in pairs for part in pair})
         ids = [known[stem] + known[tail] for stem, tail in pairs]
-        at, ends = coded.indices.to_pylist(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        at, ends = coded.indices.to_numpy().tolist(), split.offsets.to_numpy() - split.offsets[0].as_py()
         for start, end in zip(ends[:-1], ends[1:]):
             yield b"".join([ids[i] for i in at[start:end]])
 

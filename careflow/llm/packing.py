@@ -12,6 +12,8 @@ from collections import deque
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careflow.llm.tables import stored
+
 
 def bucket_bounds(histogram: list[tuple[int, int]], n_buckets: int) -> list[int]:
     """Upper bounds of at most ``n_buckets`` buckets with the least padding.
@@ -64,7 +66,9 @@ def packed(
     a document longer than the budget is a batch of its own. Only each
     bucket's last batch can be short.
     """
-    tokens = F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long")
+    # Lengths may be costly to count and are looked at several times.
+    sized = stored(sized.select("doc_id", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")), "lengths")
+    tokens = F.col("n_tokens")
     units = F.greatest(F.lit(1), F.ceil(tokens / multiple)).cast("long")
     histogram = [(r["units"], r["count"]) for r in sized.groupBy(units.alias("units")).count().collect()]
     bounds = bucket_bounds(histogram, n_buckets)
@@ -75,7 +79,7 @@ def packed(
     edges = F.array(*(F.lit(b) for b in bounds)) if bounds else F.array(F.lit(1))
     placed = sized.select(
         "doc_id",
-        tokens.alias("n_tokens"),
+        "n_tokens",
         (F.get(F.filter(edges, lambda b: b >= units), F.lit(0)) * multiple).cast("long").alias("bucket"),
         F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(chunks)).alias("chunk"),
     )

@@ -86,9 +86,9 @@ class WordTokenizer:
             pairs.append((stem, word[len(stem) :]))
         known = self._learn({part for pair in pairs for part in pair})
         ids = [known[stem] + known[tail] for stem, tail in pairs]
-        at, ends = coded.indices.to_numpy().tolist(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        at, ends = coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
         for start, end in zip(ends[:-1], ends[1:]):
-            yield b"".join([ids[i] for i in at[start:end]])
+            yield b"".join([ids[i] for i in at[start:end].tolist()])
 
 
 @cache
@@ -161,7 +161,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int)
 
         def documents():
             for batch in batches:
-                for piece in small_slices(batch, "text"):
+                for piece in small_slices(batch, "text", 4 << 20):
                     for doc_id, ids in zip(piece["doc_id"].to_pylist(), tokenizer.encode(piece["text"])):
                         yield doc_id, ids + end
 

@@ -98,11 +98,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def replace_period(df: DataFrame, table: str) -> None:
-    """Overwrite only the periods present in ``df`` (columns in table order)."""
-    (
-        df.write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
+def replace_period(df: DataFrame, table: str, period: str) -> None:
+    """Make ``df`` (columns in table order, without the period) the whole
+    content of one period. Without rows the period ends empty."""
+    df.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION (period = :period) SELECT * FROM {{rows}}",
+        args={"period": period},
+        rows=df,
     )
 
 
@@ -124,8 +126,7 @@ def _load_delivery(
     write_clean(clean, published)
     quarantine.write.mode("errorifexists").parquet(f"{zones.clean}/{feed}_quarantine/{period}/run={run}")
     table = ensure_period_table(spark, zones, feed)
-    staged = read_clean(spark, published, schema).withColumn("period", F.lit(period))
-    replace_period(staged, table)
+    replace_period(read_clean(spark, published, schema), table, period)
     return spark.table(table)
 
 

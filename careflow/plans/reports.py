@@ -345,13 +345,17 @@ def org_score_rank_in_state(upserted: DataFrame, directory: DataFrame) -> DataFr
     per_org = (
         keys_by_state(upserted, directory)
         .groupBy("State", "org_pac_id")
-        .agg(F.count(F.lit(1)).alias("n_keys"), F.avg("final_MIPS_score").alias("mean_final"))
+        .agg(
+            F.count(F.lit(1)).alias("n_keys"),
+            F.avg("final_MIPS_score").alias("mean_final"),
+            # Sums of doubles depend on their order in the last bits; decimal
+            # sums don't, so equal means share a rank and others never do.
+            (F.sum(F.col("final_MIPS_score").cast("decimal(20,9)")) / F.count("final_MIPS_score")).alias("exact_mean"),
+        )
         .filter(F.col("mean_final").isNotNull())
     )
-    # Means that are equal in exact arithmetic can differ in the last bits
-    # depending on summation order, so ranks compare them rounded.
-    w = Window.partitionBy("State").orderBy(F.round("mean_final", 9).desc())
-    return per_org.withColumn("rank", F.rank().over(w).cast(T.LongType()))
+    w = Window.partitionBy("State").orderBy(F.col("exact_mean").desc())
+    return per_org.withColumn("rank", F.rank().over(w).cast(T.LongType())).drop("exact_mean")
 
 
 def survey_vs_score_by_org(survey: DataFrame, upserted: DataFrame) -> DataFrame:

@@ -167,3 +167,20 @@ def test_other_view_cases(spark, typed_directory):
     loc = views.scores_by_location(typed_directory, scores).collect()
     assert [(r.NPI, r.City) for r in loc] == [("101", "AUSTIN"), ("101", "AUSTIN")]
     assert survey.agg(F.count_distinct("org_PAC_ID")).first()[0] == 4
+
+
+def test_clinician_profile_by_hand(spark):
+    """Two genders unfold; the first enrolment and the unknown experience decide."""
+    columns = "NPI string, gndr string, Telehlth long, Ind_enrl_ID string, Cred string, Med_sch string, Years_exp double"
+    rows = [
+        ("1", "F", 1, "I2", "MD", "North", 9.0),
+        ("1", "M", 1, "I1", None, "South", None),
+        ("1", "F", 1, "I1", "DO", "East", 4.0),
+        (None, "F", 0, "I3", "MD", "West", 2.0),
+    ]
+    got = {tuple(r) for r in views.clinician_profile(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {
+        ("1", "F", 1, "DO", "South", 9.0),
+        ("1", "M", 1, "DO", "South", 9.0),
+        (None, "F", 0, None, None, None),
+    }

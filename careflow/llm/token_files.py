@@ -44,7 +44,7 @@ class WordTokenizer:
     from punctuation: their ids for a text are then those of its words.
     """
 
-    def __init__(self, definition: str, remembered: int = 250_000):
+    def __init__(self, definition: str, remembered: int = 350_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -99,7 +99,7 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 def write_file(out, documents: Iterable[tuple[int | None, bytes]]) -> tuple[int, int]:
     """Writes (doc_id, ids) pairs to a binary file; returns documents and tokens."""
-    packer, entries, doc_ids, tokens = zstandard.ZstdCompressor(level=3), [], [], 0
+    packer, entries, doc_ids, tokens = zstandard.ZstdCompressor(level=1), [], [], 0
     for doc_id, raw in documents:
         frame = packer.compress(raw)
         out.write(frame)

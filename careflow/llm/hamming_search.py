@@ -3,8 +3,9 @@
 A code is cut into segments, and an index lists the codes by the value of
 each segment. Codes at most d bits apart agree in some segment up to a share
 of d, so a query looks up its own segment values first, then those one bit
-away, and so on. It stops when its k-th neighbour lies no further than what
-the finished radii provably cover.
+away, and so on. Every segment finished at a radius covers one bit more of the
+whole distance, so a query goes on in just as many segments as its k-th
+neighbour so far still needs, and then stops.
 """
 
 from __future__ import annotations
@@ -75,8 +76,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     by_code = Window.partitionBy("code").orderBy("id")
     ranked = codes.distinct().withColumn("n", F.row_number().over(by_code)).where(F.col("n") <= k + 1)
     listed = stored(ranked.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-codes")
-    # Segments about as wide as the number of codes needs, which keeps lists short.
-    n = max(1, round(BITS / max(8.0, math.log2(max(2, listed.count())))))
+    # A segment has no more values than there are codes: wider ones would mostly be looked up in vain.
+    n = math.ceil(BITS / min(BITS, max(8.0, math.log2(max(2, listed.count())))))
     widths = [BITS // n + (i < BITS % n) for i in range(n)]
     index = stored(
         listed.select("code", "ids", F.explode(segments(F.col("code"), widths)).alias("s")).select("code", "ids", "s.segment", "s.value"),
@@ -99,11 +100,11 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         best = stored(found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1), "nearest-so-far")
         # Every code closer than this differs by at most radius in some segment.
         covered = len(widths) * (radius + 1) - 1
-        done = best.where((F.col("n") == k + 1) & (F.col("distance") <= covered)).select("query")
+        missing = best.where(F.col("n") == k + 1).select("query", (F.col("distance") - covered).alias("missing"))
         # The next radius flips one more bit, beyond those already flipped.
         probes = (
-            probes.join(done, "query", "left_anti")
-            .where("next < width")
+            probes.join(missing, "query", "left")
+            .where((F.col("next") < F.col("width")) & (F.col("missing").isNull() | (F.col("segment") < F.col("missing"))))
             .select("query", "segment", "width", "value", F.explode(F.sequence("next", F.col("width") - 1)).alias("bit"))
             .select(
                 "query",

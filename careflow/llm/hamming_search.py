@@ -85,14 +85,16 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     )
     asked = queries.select(F.col("code").alias("query")).distinct()
     probes = asked.select("query", F.explode(segments(F.col("query"), widths)).alias("s")).select(
-        "query", "s.*", F.lit(0).alias("next")
+        "query", "s.*", F.lit(0).alias("next"), F.lit(BITS).alias("reach")
     )
     best = None
     for radius in count():
         probes = stored(probes, "probes")
-        hits = probes.join(index, ["segment", "value"]).select(
-            "query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "ids"
-        )
+        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        p, i = probes.alias("p"), index.alias("i")
+        # Codes beyond the neighbours found so far leave inside the join.
+        near = (F.col("p.segment") == F.col("i.segment")) & (F.col("p.value") == F.col("i.value")) & (distance <= F.col("reach"))
+        hits = p.join(i, near).select("query", distance.alias("distance"), "ids")
         found = hits.distinct().select("query", "distance", F.explode("ids").alias("id"))
         if best is not None:
             found = found.union(best.select(found.columns)).distinct()
@@ -100,18 +102,21 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         best = stored(found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1), "nearest-so-far")
         # Every code closer than this differs by at most radius in some segment.
         covered = len(widths) * (radius + 1) - 1
-        missing = best.where(F.col("n") == k + 1).select("query", (F.col("distance") - covered).alias("missing"))
+        last = best.where(F.col("n") == k + 1).select("query", F.col("distance").alias("reach"))
         # The next radius flips one more bit, beyond those already flipped.
         probes = (
-            probes.join(missing, "query", "left")
-            .where((F.col("next") < F.col("width")) & (F.col("missing").isNull() | (F.col("segment") < F.col("missing"))))
-            .select("query", "segment", "width", "value", F.explode(F.sequence("next", F.col("width") - 1)).alias("bit"))
+            probes.drop("reach")
+            .join(last, "query", "left")
+            .withColumn("reach", F.coalesce("reach", F.lit(BITS)))
+            .where((F.col("next") < F.col("width")) & (F.col("segment") < F.col("reach") - covered))
+            .select("query", "segment", "width", "value", "reach", F.explode(F.sequence("next", F.col("width") - 1)).alias("bit"))
             .select(
                 "query",
                 "segment",
                 "width",
                 F.col("value").bitwiseXOR(F.expr("shiftleft(1L, bit)")).alias("value"),
                 (F.col("bit") + 1).alias("next"),
+                "reach",
             )
         )
         if probes.isEmpty():

@@ -138,9 +138,11 @@ def clean_survey(
 ) -> DataFrame:
     """Typed survey rows: Facility_Name, org_PAC_ID, measure_cd, measure_title,
     prf_rate, patient_count (plus ``keep``). Repeats are kept."""
-    p = prepare_survey(df, tokens, footnote)
-    keep = _keep(p, keep)
-    return p.filter(F.size(REASONS) == 0).select(
+    return split(prepare_survey(df, tokens, footnote), "survey", keep)[0]
+
+
+def _survey_output(p: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return p.select(
         *keep,
         F.col("facility_name").alias("Facility_Name"),
         F.col("org_pac_id").alias("org_PAC_ID"),
@@ -158,9 +160,7 @@ def survey_quarantine(
     footnote: float = DEFAULT_FOOTNOTE,
 ) -> DataFrame:
     """Survey rows the typed table cannot take, as text, with ``reasons``."""
-    p = prepare_survey(df, tokens, footnote)
-    keep = _keep(p, keep)
-    return p.filter(F.size(REASONS) > 0).select(*keep, *SURVEY_FEED_COLUMNS, REASONS)
+    return split(prepare_survey(df, tokens, footnote), "survey", keep)[1]
 
 
 # ------------------------------------------------------------------------ directory
@@ -254,8 +254,7 @@ def clean_directory(
     removes repeated rows, derives Years_exp (negative becomes 0, NULL stays
     NULL), the five-digit zipcode and the 0/1 Telehlth flag.
     """
-    p = prepare_directory(df, excluded_npis, year, keep, tokens)
-    return _directory_output(p.filter(F.size(REASONS) == 0), keep)
+    return split(prepare_directory(df, excluded_npis, year, keep, tokens), "directory", keep)[0]
 
 
 def directory_quarantine(
@@ -266,9 +265,7 @@ def directory_quarantine(
     tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """De-duplicated directory rows that cannot be typed, with ``reasons``."""
-    p = prepare_directory(df, excluded_npis, year, keep, tokens)
-    kept = [c for c in DIRECTORY_FEED_COLUMNS if c not in DIRECTORY_DROPPED_COLUMNS]
-    return p.filter(F.size(REASONS) > 0).select(*keep, *kept, REASONS)
+    return split(prepare_directory(df, excluded_npis, year, keep, tokens), "directory", keep)[1]
 
 
 # --------------------------------------------------------------------------- scores
@@ -294,9 +291,11 @@ def clean_scores(
     df: DataFrame, keep: Sequence[str] = (), tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Typed score rows (8 columns plus ``keep``); repeats and restated keys stay."""
-    p = prepare_scores(df, tokens)
-    keep = _keep(p, keep)
-    return p.filter(F.size(REASONS) == 0).select(
+    return split(prepare_scores(df, tokens), "scores", keep)[0]
+
+
+def _scores_output(p: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return p.select(
         *keep,
         F.col("npi").alias("NPI"),
         "org_pac_id",
@@ -309,7 +308,28 @@ def scores_quarantine(
     df: DataFrame, keep: Sequence[str] = (), tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Score rows with an organisation but an unreadable score, with ``reasons``."""
-    p = prepare_scores(df, tokens)
-    keep = _keep(p, keep)
-    kept = [c for c in SCORE_FEED_COLUMNS if c not in SCORE_DROPPED_COLUMNS]
-    return p.filter(F.size(REASONS) > 0).select(*keep, *kept, REASONS)
+    return split(prepare_scores(df, tokens), "scores", keep)[1]
+
+
+# ------------------------------------------------------------------------ all feeds
+
+
+def prepare(df: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The row rules of ``feed`` at their default parameters."""
+    if feed == "directory":
+        return prepare_directory(df, keep=keep)
+    return prepare_survey(df) if feed == "survey" else prepare_scores(df)
+
+
+def split(prepared: DataFrame, feed: str, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Prepared rows as typed rows and, as text with ``reasons``, those that
+    the typed table cannot take. Every prepared row is in one of the two."""
+    output, dropped = {
+        "survey": (_survey_output, ()),
+        "directory": (_directory_output, DIRECTORY_DROPPED_COLUMNS),
+        "scores": (_scores_output, SCORE_DROPPED_COLUMNS),
+    }[feed]
+    keep = _keep(prepared, keep)
+    text = [c for c in FEED_COLUMNS[feed] if c not in dropped]
+    typed = output(prepared.filter(F.size(REASONS) == 0), keep)
+    return typed, prepared.filter(F.size(REASONS) > 0).select(*keep, *text, REASONS)

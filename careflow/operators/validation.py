@@ -252,3 +252,14 @@ def directory_quarantine_by_org(prepared: DataFrame) -> DataFrame:
         .groupBy("period", "org_pac_id", "reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def score_quarantine_by_org(prepared: DataFrame, feed: str) -> DataFrame:
+    """Per score file and organisation with unreadable scores: its rows and how
+    many of them the typed table cannot take. ``prepared`` is
+    ``cleaning.prepare_scores`` output with file_id, period and landed_at."""
+    return (
+        prepared.groupBy(F.lit(feed).alias("feed"), "file_id", "org_pac_id", "period", "landed_at")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.size("reasons") > 0).alias("n_quarantined"))
+        .filter(F.col("n_quarantined") > 0)
+    )

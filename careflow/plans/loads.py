@@ -1,5 +1,6 @@
 """Refresh jobs: clean a delivery, publish it to the clean zone, and replace
-that delivery's slice of a typed table.
+that delivery's slice of a typed table. A delivery is cleaned once; the clean
+files, the quarantine and the typed table all come from that result.
 
 The typed tables are Parquet tables partitioned by ``period`` and registered
 in the session catalog at a location under the shared zone root. A load
@@ -21,9 +22,10 @@ from pyspark.sql import types as T
 
 from careflow.operators import cleaning
 from careflow.plans import views
-from careflow.schemas import DIRECTORY_SCHEMA, SURVEY_SCHEMA, TYPED_SCHEMAS
+from careflow.schemas import TYPED_SCHEMAS
+from careflow.session import new_work_dir
 from careflow.sources import landings
-from careflow.sources.csv_io import read_clean, write_clean
+from careflow.sources.csv_io import CLEAN_FORMAT, read_clean, write_clean
 from careflow.sources.raw_zone import RawZone
 from careflow.streaming import ingest
 
@@ -115,18 +117,19 @@ def _run_id() -> str:
 def _load_delivery(
     spark: SparkSession,
     feed: str,
-    clean: DataFrame,
-    quarantine: DataFrame,
+    rows: DataFrame,
     zones: Zones,
     period: str,
-    schema: T.StructType,
 ) -> DataFrame:
     run = _run_id()
+    prepared = new_work_dir(spark, f"{feed}-prepared")
+    cleaning.prepare(rows, feed).write.parquet(prepared)
+    clean, quarantine = cleaning.split(spark.read.parquet(prepared), feed)
     published = f"{zones.clean}/{feed}/{period}/run={run}"
     write_clean(clean, published)
     quarantine.write.mode("errorifexists").parquet(f"{zones.clean}/{feed}_quarantine/{period}/run={run}")
     table = ensure_period_table(spark, zones, feed)
-    replace_period(read_clean(spark, published, schema), table, period)
+    replace_period(clean, table, period)
     return spark.table(table)
 
 
@@ -135,9 +138,7 @@ def directory_monthly_load(spark: SparkSession, raw_root: str, zones: Zones, per
     typed directory table. Returns the whole table."""
     z = RawZone.load(spark, raw_root)
     rows = landings.delivery_rows(z.directory, z.landed, "directory", period)
-    clean = cleaning.clean_directory(rows)
-    quarantine = cleaning.directory_quarantine(rows)
-    return _load_delivery(spark, "directory", clean, quarantine, zones, period, DIRECTORY_SCHEMA)
+    return _load_delivery(spark, "directory", rows, zones, period)
 
 
 def survey_monthly_load(spark: SparkSession, raw_root: str, zones: Zones, period: str) -> DataFrame:
@@ -145,9 +146,7 @@ def survey_monthly_load(spark: SparkSession, raw_root: str, zones: Zones, period
     typed survey table. Returns the whole table."""
     z = RawZone.load(spark, raw_root)
     rows = landings.delivery_rows(z.survey, z.landed, "survey", period)
-    clean = cleaning.clean_survey(rows)
-    quarantine = cleaning.survey_quarantine(rows)
-    return _load_delivery(spark, "survey", clean, quarantine, zones, period, SURVEY_SCHEMA)
+    return _load_delivery(spark, "survey", rows, zones, period)
 
 
 def periods_of(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
@@ -173,8 +172,7 @@ def publish_batches(df: DataFrame, zone: str, feed: str, batch_col: str = "batch
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(sep="|", header="true", quote='"', escape='"', nullValue="", emptyValue='""',
-                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .options(**CLEAN_FORMAT)
         .partitionBy(batch_col)
         .csv(f"{zone}/{feed}")
     )
@@ -278,8 +276,9 @@ def monthly_refresh_all(
 
     def catch_up() -> None:
         ingest.run_until_caught_up(
-            lambda now: ingest.start_scores_auto_ingest(
-                spark, raw_zone, landed, score_table, f"{zones.tables}/_progress/scores", now
+            lambda now: ingest.start_feed_load(
+                spark, "scores", raw_zone, landings.table_path(raw_root, "landed_files"),
+                score_table, f"{zones.tables}/_progress/scores", now,
             )
         )
 
@@ -308,6 +307,11 @@ def ensure_score_table(spark: SparkSession, zones: Zones, database: str = DATABA
     current = table_location(spark, name)
     if current is not None and _bare(current) != _bare(location):
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({SCORE_TABLE_DDL}) USING parquet LOCATION '{location}'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({SCORE_TABLE_DDL}, batch int) "
+        f"USING parquet PARTITIONED BY (batch) LOCATION '{location}'"
+    )
+    if path_exists(spark, location):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return name

@@ -575,8 +575,11 @@ def stratified_sample_by_state(
     spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7
 ) -> DataFrame:
     """About ``fraction`` of the cleaned directory rows of every state."""
-    d = _directory(spark, root)
-    return sketches.bernoulli_sample(d, fraction, seed).select(
+    z = RawZone.load(spark, root)
+    rows = landings.delivery_rows(z.directory, z.landed, "directory")
+    # Rows that look alike once cleaned still differ here, so each has its own draw.
+    drawn = sketches.bernoulli_sample(cleaning.prepare(rows, "directory"), fraction, seed)
+    return cleaning.split(drawn, "directory")[0].select(
         "NPI", "Ind_enrl_ID", "org_pac_id", "State", "City", "pri_spec", "Years_exp", "zipcode"
     )
 
@@ -621,3 +624,15 @@ def directory_quarantine_by_org(spark: SparkSession, root: str) -> DataFrame:
     z = RawZone.load(spark, root)
     rows = landings.all_deliveries_rows(z.directory, z.landed, "directory", "period")
     return validation.directory_quarantine_by_org(cleaning.prepare_directory(rows, keep=("period",)))
+
+
+def score_quarantine_by_org(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with unreadable scores per file and organisation, over every landing
+    of the score feed and of the organisations' own submissions."""
+    z = RawZone.load(spark, root)
+    scores = landings.every_landing_rows(z.scores, z.landed, "scores", "period", "landed_at")
+    submissions = landings.rows_of_landings(
+        landings.read_raw(spark, root, "score_submissions"),
+        landings.read_raw(spark, root, "submission_files"), "period", "landed_at")
+    return validation.score_quarantine_by_org(cleaning.prepare_scores(scores), "scores").unionByName(
+        validation.score_quarantine_by_org(cleaning.prepare_scores(submissions), "submissions"))

@@ -776,3 +776,21 @@ _DIR_QUARANTINE_REASONS = f"""
 DIRECTORY_QUARANTINE_BY_ORG_SQL = with_ctes(_DIR_BY_PERIOD, body=f"""
 SELECT period, org_pac_id, reason, count(*) AS n_rows FROM ({_DIR_QUARANTINE_REASONS})
 GROUP BY period, org_pac_id, reason""")
+
+_SCORE_TEXTS = ("quality_category_score", "pi_category_score", "ia_category_score",
+                "final_mips_score_without_cpb", "final_mips_score")
+
+
+def _refused_scores(feed: str, table: str, manifest: str) -> str:
+    refused = " OR ".join(bad(nt(c), dec(nt(c))) for c in _SCORE_TEXTS)
+    return f"""
+SELECT '{feed}' AS feed, file_id, {canon(nt('org_pac_id'))} AS org, period, timezone('UTC', landed_at) AS landed_at,
+       count(*) AS n_rows, count(*) FILTER (WHERE {refused}) AS n_quarantined
+FROM {table} JOIN {manifest} USING (file_id) WHERE {canon(nt('org_pac_id'))} IS NOT NULL GROUP BY ALL"""
+
+
+SCORE_QUARANTINE_BY_ORG_SQL = f"""
+SELECT feed, file_id, org AS org_pac_id, period, landed_at, n_rows, n_quarantined FROM (
+{_refused_scores('scores', 'score_raw', "(SELECT * EXCLUDE (feed) FROM landed_files WHERE feed = 'scores') m")}
+UNION ALL {_refused_scores('submissions', 'score_submissions', '(SELECT * EXCLUDE (feed) FROM submission_files) m')}
+) WHERE n_quarantined > 0"""

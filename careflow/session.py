@@ -23,12 +23,14 @@ SESSION_DEFAULTS: dict[str, str] = {
 # Sizing for a cluster reading tens of terabytes (applied when no master is
 # given, i.e. under spark-submit, unless overridden). Scans take 512 MiB
 # splits (about 200 thousand tasks per 100 TiB rather than 800 thousand).
-# The directory de-duplication shuffles most of the directory's bytes, so
-# shuffles start with many partitions and adaptive execution coalesces them
-# towards 512 MiB each; skewed join partitions above 1 GiB are split.
+# Jobs read one delivery or shuffle aggregated rows, for which 8192 partitions
+# hold some terabytes at 512 MiB each; adaptive execution coalesces smaller
+# shuffles. More partitions would multiply the blocks that every scan task
+# writes: give build_session a larger number for jobs that shuffle a whole
+# history. Skewed join partitions above 1 GiB are split.
 CLUSTER_DEFAULTS: dict[str, str] = {
     "spark.sql.files.maxPartitionBytes": str(512 << 20),
-    "spark.sql.shuffle.partitions": "65536",
+    "spark.sql.shuffle.partitions": "8192",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(512 << 20),
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
     "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),

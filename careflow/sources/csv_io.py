@@ -5,7 +5,8 @@ Raw files are comma CSV with a header line, read as text; gzip files are
 chosen by their ``.gz`` suffix (one task per gzip file, since gzip cannot
 be split; plain files split into pieces of ``spark.sql.files.maxPartitionBytes``).
 Clean files are pipe-delimited with one header line, optional double quotes
-(inner quotes doubled) and empty fields as NULL.
+(inner quotes doubled), empty fields as NULL and quoted empty fields as ''.
+Quoted values may hold line breaks.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ CLEAN_FORMAT: dict[str, str] = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On reading, an unquoted empty field takes the null value's text, which no
+# written value equals; so '' stays apart from NULL.
+CLEAN_READ_FORMAT: dict[str, str] = CLEAN_FORMAT | {"nullValue": "\u0000", "emptyValue": "", "enforceSchema": "true"}
+
 
 def read_raw_csv(
     spark: SparkSession,
@@ -85,11 +90,28 @@ def write_clean(df: DataFrame, path: str, mode: str = "errorifexists", partition
     w.csv(path)
 
 
-def read_clean(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
-    """Read clean-format files with a typed schema, matched by position."""
+def holds_line_breaks(spark: SparkSession, path: str | Sequence[str]) -> bool:
+    """Whether any value in CSV files spans lines: its first line has an odd
+    number of quotes."""
+    lines = spark.read.text(path if isinstance(path, str) else list(path))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not lines.filter(quotes % 2 == 1).isEmpty()
+
+
+def read_clean(
+    spark: SparkSession, path: str | Sequence[str], schema: T.StructType, multiline: bool | None = None
+) -> DataFrame:
+    """Read clean-format files with a typed schema, matched by position.
+
+    Files whose values hold line breaks cannot be split and take one task
+    each. By default a pass over the lines finds out whether there are any;
+    ``multiline`` saves that pass where the answer is known.
+    """
+    if multiline is None:
+        multiline = holds_line_breaks(spark, path)
     return (
-        spark.read.options(**CLEAN_FORMAT)
-        .option("enforceSchema", "true")
+        spark.read.options(**CLEAN_READ_FORMAT)
+        .option("multiLine", multiline)
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path if isinstance(path, str) else list(path))
@@ -119,8 +141,8 @@ def strict_typed_load(
         + [T.StructField("_corrupt", T.StringType())]
     )
     raw = (
-        spark.read.options(**CLEAN_FORMAT)
-        .option("enforceSchema", "true")
+        spark.read.options(**CLEAN_READ_FORMAT)
+        .option("multiLine", holds_line_breaks(spark, path))
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
         .schema(text)

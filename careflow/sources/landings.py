@@ -21,9 +21,13 @@ FEED_TABLES: dict[str, str] = {
 }
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw-zone table stored as Parquet under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
 def feed_landings(landed: DataFrame, feed: str) -> DataFrame:
@@ -95,13 +99,16 @@ def delivery_rows(
 ) -> DataFrame:
     """Rows of one delivery: the latest landing of each path of ``period``.
 
-    ``period`` defaults to the feed's latest period. The filter on the
-    manifest runs before the join, so only that delivery's files survive.
+    ``period`` defaults to the feed's latest period. The delivery's least and
+    greatest ``file_id`` are fetched from the manifest first: as plain values
+    in the filter they let the scan skip the files and row groups of other
+    deliveries. The join then picks the exact landings.
     """
     chosen = latest_landings(landed, feed)
     wanted = F.lit(period) if period is not None else latest_period(landed, feed)
     chosen = chosen.filter(F.col("period") == wanted)
-    return rows_of_landings(raw, chosen, *lineage)
+    least, greatest = chosen.agg(F.min("file_id"), F.max("file_id")).first()
+    return rows_of_landings(raw.filter(F.col("file_id").between(least, greatest)), chosen, *lineage)
 
 
 def all_deliveries_rows(raw: DataFrame, landed: DataFrame, feed: str, *lineage: str) -> DataFrame:

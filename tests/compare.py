@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("directory_raw", "survey_raw", "score_raw", "landed_files")
+RAW_TABLES = ("directory_raw", "survey_raw", "score_raw", "landed_files", "score_submissions", "submission_files")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

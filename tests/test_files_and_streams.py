@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careflow.plans import loads
-from careflow.schemas import SCORE_FEED_COLUMNS, SURVEY_SCHEMA
+from careflow.schemas import DIRECTORY_FEED_COLUMNS, SCORE_FEED_COLUMNS, SURVEY_SCHEMA
 from careflow.sources import csv_io
 from careflow.streaming import ingest
 
@@ -83,6 +83,57 @@ def test_strict_load_matches_by_position(spark, scratch):
     assert [tuple(r) for r in got] == [("B", "7", "M2", "T", 50.0, 12), ("C", None, "M3", None, None, None)]
 
 
+def test_clean_format_keeps_line_breaks_and_empty_values(spark, scratch):
+    # Deliberately awkward values, made up for the test.
+    rows = [("a\nb", "", "x|y", 'say "hi"', 1.5, 2), (" outer ", None, "c\r\nd", "", None, None), ('"', "|", "\n", "e\rf", 0.0, 1)]
+    df = spark.createDataFrame(rows, SURVEY_SCHEMA)
+    csv_io.write_clean(df, f"{scratch}/clean")
+    for back in (csv_io.read_clean(spark, f"{scratch}/clean", SURVEY_SCHEMA),
+                 csv_io.strict_typed_load(spark, f"{scratch}/clean", SURVEY_SCHEMA)):
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    csv_io.write_clean(df.limit(0).union(spark.createDataFrame([("a", '"', "b", "c", 1.0, 1)], SURVEY_SCHEMA)), f"{scratch}/flat")
+    assert csv_io.holds_line_breaks(spark, f"{scratch}/clean") and not csv_io.holds_line_breaks(spark, f"{scratch}/flat")
+
+
+def test_stream_reads_the_manifest_anew_and_quarantines(spark, scratch):
+    zone, table, manifest = f"{scratch}/zone", f"{scratch}/table", f"{scratch}/landed"
+    landing = "file_id bigint, feed string, path string, period string, landed_at timestamp, codec string, n_bytes bigint"
+    spark.createDataFrame([], landing).write.parquet(manifest)
+    q = ingest.start_feed_load(spark, "scores", zone, manifest, table, f"{scratch}/ckpt")
+    try:
+        q.processAllAvailable()
+        # Registered and landed while the stream runs.
+        spark.sql("SELECT 7L AS file_id, 'scores' AS feed, 'raw/scores/2024-03/a.csv' AS path, '2024-03' AS period, "
+                  "timestamp'2024-03-04 05:06:07' AS landed_at, '' AS codec, 0L AS n_bytes").write.mode("append").parquet(manifest)
+        write(f"{zone}/raw/scores/2024-03/a.csv",
+              [score_line("1", "42"), score_line("2", "42", final='"87,5"'), score_line("3", "")])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    loaded, refused = spark.read.parquet(table).collect(), spark.read.parquet(f"{table}_quarantine").collect()
+    assert [(r.NPI, str(r.loaded_at)) for r in loaded] == [("1", "2024-03-04 05:06:07")]
+    # The third row has no organisation, which is a rule of the feed.
+    assert [(r.npi, r.final_mips_score, r.reasons) for r in refused] == [("2", "87,5", ["score_invalid"])]
+
+
+def test_directory_stream_loads_each_file_without_repeats(spark, scratch):
+    folder = f"{scratch}/zone/raw/directory/2024-05"
+    os.makedirs(folder)
+    values = {"npi": "1", "org_pac_id": "042", "telehlth": "Y", "grd_yr": "2001", "num_org_mem": "3"}
+    line = ",".join(values.get(c, "") for c in DIRECTORY_FEED_COLUMNS)
+    for name in ("a.csv", "b.csv"):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("\n".join([",".join(DIRECTORY_FEED_COLUMNS), line, line]) + "\n")
+    spark.createDataFrame([], "file_id bigint, feed string, path string, period string, landed_at timestamp, "
+                              "codec string, n_bytes bigint").write.parquet(f"{scratch}/landed")
+    ingest.run_until_caught_up(lambda now: ingest.start_feed_load(
+        spark, "directory", f"{scratch}/zone", f"{scratch}/landed", f"{scratch}/table", f"{scratch}/ckpt", now))
+    rows = spark.read.parquet(f"{scratch}/table").orderBy("path").collect()
+    assert [(r.period, r.path[-5:], r.org_pac_id, r.Years_exp) for r in rows] == [
+        ("2024-05", "a.csv", "42", 20.0), ("2024-05", "b.csv", "42", 20.0)]
+    assert all(r.loaded_at for r in rows)
+
+
 def test_stream_takes_each_path_once_and_late_files(spark, scratch):
     zone, table, ckpt = f"{scratch}/zone", f"{scratch}/table", f"{scratch}/ckpt"
     landed = spark.createDataFrame(
@@ -93,9 +144,10 @@ def test_stream_takes_each_path_once_and_late_files(spark, scratch):
         "file_id bigint, feed string, path string, period string, landed_at string",
     ).withColumns({"landed_at": F.to_timestamp("landed_at"), "codec": F.lit(None).cast("string"),
                    "n_bytes": F.lit(0).cast("bigint")})
+    landed.write.parquet(f"{scratch}/landed")
     now = time.time()
     write(f"{zone}/raw/scores/2024-01/a.csv", [score_line("1", "042"), score_line("2", "")], mtime=now)
-    q = ingest.start_scores_auto_ingest(spark, zone, landed, table, ckpt)
+    q = ingest.start_feed_load(spark, "scores", zone, f"{scratch}/landed", table, ckpt)
     try:
         q.processAllAvailable()
         write(f"{zone}/raw/scores/2024-02/b.csv.gz", [score_line("3", "7")], compress=True, mtime=now)
@@ -108,9 +160,9 @@ def test_stream_takes_each_path_once_and_late_files(spark, scratch):
     # A late file whose timestamp is a year old, loaded after a restart.
     write(f"{zone}/raw/scores/2023-12/c.csv", [score_line("4", "8")], mtime=now - 365 * 86400)
     ingest.run_until_caught_up(
-        lambda avail: ingest.start_scores_auto_ingest(spark, zone, landed, table, ckpt, avail))
+        lambda avail: ingest.start_feed_load(spark, "scores", zone, f"{scratch}/landed", table, ckpt, avail))
     ingest.run_until_caught_up(
-        lambda avail: ingest.start_scores_auto_ingest(spark, zone, landed, table, ckpt, avail))
+        lambda avail: ingest.start_feed_load(spark, "scores", zone, f"{scratch}/landed", table, ckpt, avail))
     rows = sorted((r.path, r.NPI, r.org_pac_id, str(r.loaded_at)) for r in spark.read.parquet(table).collect())
     assert rows == [
         ("raw/scores/2023-12/c.csv", "4", "8", "2024-03-02 00:00:00"),

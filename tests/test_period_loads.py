@@ -1,8 +1,9 @@
-"""Replacing one period of a typed table."""
+"""Reading one delivery, and replacing its period of a typed table."""
 
 from __future__ import annotations
 
 from careflow.plans import loads
+from careflow.sources import landings
 
 
 def test_a_period_can_end_empty(spark, scratch):
@@ -18,3 +19,16 @@ def test_a_period_can_end_empty(spark, scratch):
         assert {r.period for r in spark.table("replaced").collect()} == {"2024-02"}
     finally:
         spark.sql("DROP TABLE replaced")
+
+
+def test_one_delivery_reads_only_its_own_files(spark, scratch):
+    for file_id in range(1, 5):
+        spark.range(100).selectExpr(f"{file_id}L AS file_id", "id AS row").coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+    landed = spark.range(1, 5).selectExpr(
+        "id AS file_id", "'survey' AS feed", "'p' || id AS path", "'2024-0' || id AS period",
+        "timestamp_seconds(id) AS landed_at", "'' AS codec", "0L AS n_bytes")
+    rows = landings.delivery_rows(spark.read.parquet(f"{scratch}/raw"), landed, "survey", "2024-02")
+    assert {(r.file_id, r["count"]) for r in rows.groupBy("file_id").count().collect()} == {(2, 100)}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_id,2), LessThanOrEqual(file_id,2)" in plan
+    assert landings.delivery_rows(spark.read.parquet(f"{scratch}/raw"), landed, "survey", "2025-01").isEmpty()

@@ -61,6 +61,7 @@ CASES = {
     "clinician_history_scd2": (Q.clinician_history_scd2, S.CLINICIAN_HISTORY_SCD2_SQL),
     "score_categories_by_specialty": (Q.score_categories_by_specialty, S.SCORE_CATEGORIES_BY_SPECIALTY_SQL),
     "survey_org_quarantine_rate": (Q.survey_org_quarantine_rate, S.SURVEY_ORG_QUARANTINE_RATE_SQL),
+    "score_quarantine_by_org": (Q.score_quarantine_by_org, S.SCORE_QUARANTINE_BY_ORG_SQL),
     "directory_quarantine_by_org": (Q.directory_quarantine_by_org, S.DIRECTORY_QUARANTINE_BY_ORG_SQL),
     "directory_monthly_load": (Q.directory_monthly_load, S.DIRECTORY_MONTHLY_LOAD_SQL),
     "survey_monthly_load": (Q.survey_monthly_load, S.SURVEY_MONTHLY_LOAD_SQL),

@@ -91,31 +91,57 @@ def word_scores(model: LanguageModel, distinct: pa.Array) -> np.ndarray:
     return scores
 
 
+def _languages(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language of each text and its mean probability."""
+    names = np.array([*model.labels, UNKNOWN], object)
+    distinct, numbers, offsets = letter_words(texts)
+    totals = sums_per_text(word_scores(model, distinct)[numbers], offsets)
+    mean = totals[:, :-1] / np.maximum(totals[:, -1:], 1)
+    best = np.where(totals[:, -1] > 0, mean.argmax(axis=1), len(model.labels))
+    return names[best], np.minimum(1.0, mean.max(axis=1))
+
+
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (its mean probability) of every document.
 
     ``und`` with score 0 if the text is NULL or has no letter, or the model
     has learned no label.
     """
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    known = docs.select("doc_id", F.when(letters, F.col("text")).alias("text"))
+    known = docs.select("doc_id", F.when(_has_letter(), F.col("text")).alias("text"))
     if not model.params:
         return known.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.labels, UNKNOWN], object)
         for batch in batches:
             for piece in small_slices(batch, "text"):
-                distinct, numbers, offsets = letter_words(piece["text"])
-                totals = sums_per_text(word_scores(model, distinct)[numbers], offsets)
-                mean = totals[:, :-1] / np.maximum(totals[:, -1:], 1)
-                best = np.where(totals[:, -1] > 0, mean.argmax(axis=1), len(model.labels))
+                names, score = _languages(shared.value, piece["text"])
                 yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], pa.array(names[best], pa.string()), pa.array(np.minimum(1.0, mean.max(axis=1)))],
-                    ["doc_id", "lang_pred", "score"],
+                    [piece["doc_id"], pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return known.mapInArrow(label, f"doc_id {kind}, lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language with a score of ``least`` or more.
+
+    Each row is judged by its own text, whatever its doc_id. A model that has
+    learned no label can't judge, so all rows stay.
+    """
+    if not model.params:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in small_slices(batch, "text"):
+                names, score = _languages(shared.value, piece["text"])
+                yield piece.filter(pa.array((names != UNKNOWN) & (score >= least)))
+
+    return docs.where(_has_letter()).mapInArrow(keep, docs.schema)

@@ -15,11 +15,11 @@ from careflow.llm.tables import documents, stored, words
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps documents in which one known language holds at least half of the text."""
-    model = language.train(docs, F.col("lang"))
-    sure = language.predict(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
-    kept = sure.select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, docs["doc_id"] == F.col("kept"), "left_semi")
+    """Keeps documents in which one known language holds at least half of the text.
+
+    If no document has a language to learn from, all stay.
+    """
+    return language.in_known_language(docs, language.train(docs, F.col("lang")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -266,10 +266,18 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85, block_row
 
 
 def without_copies(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, that of the smallest doc_id.
+    """``docs`` with one row of each group of similar ones, that of the smallest doc_id.
 
-    Rows with a NULL doc_id stay.
+    A row without doc_id stands for its group only if no other row has one.
     """
-    groups = similar_groups(docs.where("doc_id is not null"), **options)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == F.col("copy"), "left_anti")
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        copies = similar_groups(docs, **options).where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
+        return docs.join(copies, docs["doc_id"] == F.col("copy"), "left_anti")
+    # Ids that are missing or repeat don't tell rows apart, so the rows are numbered.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("n"), F.struct("*").alias("row")), "numbered-rows")
+    groups = similar_groups(rows.select(F.col("n").alias("doc_id"), "row.text"), **options)
+    named = groups.select(F.col("doc_id").alias("n"), "component_id").join(rows.select("n", "row.doc_id"), "n")
+    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "n"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.n")
+    return rows.join(kept, "n", "left_semi").select("row.*")

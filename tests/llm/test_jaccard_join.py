@@ -75,6 +75,15 @@ def test_odd_rows_and_blocks(spark, block_rows):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, copies without ids, and a clean text that shares its id with a copy."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (None, a), (2, a + " more"), (2, b), (None, c), (None, c + " more"), (None, c), (3, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text[:1]) for r in jaccard_join.without_copies(docs).collect())
+    assert kept == [(0, "c"), (1, "a"), (2, "b"), (3, ""), (3, "")]
+
+
 def test_region_links_need_no_order():
     rng = np.random.default_rng(3)
     for _ in range(50):

@@ -115,16 +115,19 @@ def limits(sketches: DataFrame, spread: float = 3.0, min_rows: int = 100) -> Dat
     """The upper limit of every share per language and source.
 
     Limit: third quartile plus ``spread`` times the distance between the
-    quartiles, plus the share's slack. A group of fewer than ``min_rows``
-    documents takes the limits of its whole language, from the merged
-    sketches of all its sources.
+    quartiles, plus the share's slack. In a group of fewer than ``min_rows``
+    documents the quartiles are blended with those of its whole language,
+    from the merged sketches of all its sources: the group's own count as
+    much as it has rows, so no single document changes the limits at once.
     """
     by_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in SHARES))
     both = sketches.alias("s").join(by_language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
 
+    own = F.least(F.lit(1.0), F.col("n") / min_rows)
+
     def limit(share: str, slack: float) -> Column:
-        sketch = F.when(F.col("n") >= min_rows, F.col(share)).otherwise(F.col(f"all_{share}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        quartile = lambda sketch, q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
+        low, high = (own * quartile(share, q) + (1 - own) * quartile(f"all_{share}", q) for q in (0.25, 0.75))
         return (high + spread * (high - low) + slack).alias(f"max_{share}")
 
     return both.select("s.lang", "s.source", *(limit(c, slack) for c, slack in SHARES.items()))

@@ -56,3 +56,14 @@ def test_limits_follow_the_group(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     dropped = [r.doc_id for r in quality.judge(docs).where("not kept").collect()]
     assert dropped == [5000]
+
+
+def test_small_groups_keep_a_part_of_their_own_limits(spark):
+    """A source with half of the rows for limits of its own lies halfway to its language."""
+    plain = " ".join(f"word{i}" for i in range(60))
+    marked = " ".join(f"w{i}|" for i in range(60))
+    rows = [(i, plain, "en", "prose") for i in range(900)] + [(1000 + i, marked, "en", "tables") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = quality.judge(docs).where("source = 'tables'").select("symbol_share", "max_symbol_share").distinct().collect()
+    (share, most), slack = found[0], quality.SHARES["symbol_share"]
+    assert len(found) == 1 and abs(most - (share / 2 + slack)) < 1e-9

@@ -52,7 +52,8 @@ def mandatory_trigrams(pattern: str, most: int = 64) -> list[frozenset[str]] | N
     """The Boolean trigram query of a pattern: any set, all of its trigrams.
 
     Trigrams are in lower case. None if some way to match has no mandatory
-    trigram, or there are more than ``most`` ways.
+    trigram. Parts of the pattern that would make more than ``most`` ways
+    count as any text, so the trigrams before and after them still hold.
     """
     # A way to match is a list of literal runs; the last one is still open.
     def extend(ways: list[tuple[str, ...]], options: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
@@ -76,15 +77,18 @@ def mandatory_trigrams(pattern: str, most: int = 64) -> list[frozenset[str]] | N
                 options = [(*w, "") for w in ways_of(arg[2])]
             else:
                 options = [("", "")]
-            ways = list(dict.fromkeys(extend(ways, options)))
-            if len(ways) > most:
-                ways = [("", "")]
+            longer = list(dict.fromkeys(extend(ways, options)))
+            if len(longer) > most:
+                longer = list(dict.fromkeys(extend(ways, [("", "")])))
+            ways = longer
         return ways
 
     found = {
         frozenset(run[i : i + 3] for run in way for i in range(len(run) - 2))
         for way in ways_of(re._parser.parse(pattern))
     }
+    # A set that holds all of another one finds nothing that the other doesn't.
+    found = {clause for clause in found if not any(other < clause for other in found)}
     return None if frozenset() in found else sorted(found, key=sorted)
 
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.llm import hamming_search, jaccard_join, language, mixing, packing, quality, secret_scan, sharding, token_files, toxicity
-from careflow.llm.tables import documents, stored, words
+from careflow.llm.tables import documents, stored
 from careflow.session import new_work_dir
 
 
@@ -21,11 +18,8 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Token ids of every document, written to seekable files and read back.
-
-    The tokenizer's definition lies in the folder that TOKENIZER_DIR names.
-    """
-    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    """Token ids of every document, written to seekable files and read back."""
+    definition = token_files.installed_definition()
     folder = new_work_dir(spark, "tokens")
     files = token_files.write_tokens(documents(spark, root), folder, definition, end_id=2)
     return token_files.read_tokens(files).select(
@@ -34,9 +28,8 @@ def token_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Length bucket and batch of every document, its length taken in words."""
-    sized = documents(spark, root).select("doc_id", F.size(words(F.col("text"))).alias("n_tokens"))
-    return packing.packed(sized)
+    """Length bucket and batch of every document, its length taken in tokens."""
+    return packing.packed(token_files.token_counts(documents(spark, root), token_files.installed_definition()))
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,7 @@ class WordTokenizer:
         self.remembered = remembered
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.counted = np.zeros(1 << 20, [("hash", np.uint64), ("size", np.int64)])
 
     def _learn(self, parts: Iterable[str]) -> dict[str, bytes]:
         """The ids of each part. Parts not met for long are forgotten."""
@@ -71,25 +73,50 @@ class WordTokenizer:
             self.recent, self.older = {}, self.recent
         return known
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text as bytes; none for NULL."""
+    @staticmethod
+    def _coded(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """(distinct words, word numbers of all texts in a row, offsets of the texts)."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         words = split.flatten()
         # Special tokens are matched before case is dropped.
         special = pc.match_substring(words, "<|")
         coded = pc.if_else(special, words, pc.ascii_lower(words)).dictionary_encode()
+        offsets = split.offsets.to_numpy()
+        return coded.dictionary.to_pylist(), coded.indices.to_numpy(), offsets - offsets[0]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as bytes; none for NULL."""
+        words, at, ends = self._coded(texts)
         pairs = []
-        for word in coded.dictionary.to_pylist():
+        for word in words:
             stem = word.rstrip(string.punctuation)
             if not stem or not stem[-1].isalnum() or "<|" in word:
                 stem = word
             pairs.append((stem, word[len(stem) :]))
         known = self._learn({part for pair in pairs for part in pair})
         ids = [known[stem] + known[tail] for stem, tail in pairs]
-        at, ends = coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
         for start, end in zip(ends[:-1], ends[1:]):
             yield b"".join([ids[i] for i in at[start:end].tolist()])
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has. Words are remembered by their hash, which takes little memory."""
+        words, at, ends = self._coded(texts)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        slots = hashes % np.uint64(len(self.counted))
+        sizes = np.where(self.counted["hash"][slots] == hashes, self.counted["size"][slots], -1)
+        new = np.flatnonzero(sizes < 0)
+        for start in range(0, len(new), 4096):
+            part = new[start : start + 4096]
+            found = self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)
+            sizes[part] = [len(encoded.ids) for encoded in found]
+        self.counted[slots[new]] = np.rec.fromarrays([hashes[new], sizes[new]], self.counted.dtype)
+        return np.diff(np.concatenate([[0], np.cumsum(sizes[at], dtype=np.int64)])[ends])
+
+
+def installed_definition() -> str:
+    """The tokenizer's definition from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+
 
 @cache
 def _tokenizer(definition: str) -> WordTokenizer:
@@ -144,6 +171,21 @@ def read_file(file, wanted: set[int | None] | None = None) -> Iterator[tuple[int
             yield doc_id, int(before[i]), raw
 
 
+def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """doc_id and n_tokens of every document: as many as in token files, the end id included."""
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(definition.value)
+        for batch in batches:
+            for piece in small_slices(batch, "text", 1 << 20):
+                sizes = pa.array(tokenizer.count(piece["text"]) + 1)
+                yield pa.RecordBatch.from_arrays([piece["doc_id"], sizes], ["doc_id", "n_tokens"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_tokens long")
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int) -> DataFrame:
     """Writes all documents in ascending doc_id order; returns the list of files.
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import jaccard_join, language, mixing, packing, secret_scan
-from careflow.llm.tables import documents, stored, words
+from careflow.llm import jaccard_join, language, mixing, packing, secret_scan, token_files
+from careflow.llm.tables import documents, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Places every document, repeats included, in a padded batch."""
-    return packing.packed(docs.select("doc_id", F.size(words(F.col("text"))).alias("n_tokens")))
+    return packing.packed(token_files.token_counts(docs, token_files.installed_definition()))
 
 
 STAGES = [

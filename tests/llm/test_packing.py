@@ -7,7 +7,10 @@ from itertools import combinations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from careflow.llm import token_files
 from careflow.llm.packing import bucket_bounds, packed
+from careflow.llm.queries import packed_batches
+from tests.llm.rows import ODD_TEXTS, corpus
 
 
 def padded(histogram, bounds):
@@ -41,3 +44,13 @@ def test_batches(spark):
         if (bucket, batch + 1) in batches:
             assert len(places) == max(1, 1000 // bucket)
     assert packed(sized.limit(0)).count() == 0
+
+
+def test_lengths_are_those_of_the_token_files(spark, scratch):
+    texts = [*ODD_TEXTS, "x" * 5000, "Unbelievably, tokenisation!"]
+    corpus(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    files = token_files.write_tokens(docs, f"{scratch}/tokens", token_files.installed_definition(), end_id=2)
+    want = {r.doc_id: r.n_tokens for r in token_files.read_tokens(files).select("doc_id", "n_tokens").collect()}
+    assert {r.doc_id: r.n_tokens for r in packed_batches(spark, scratch).collect()} == want
+    assert want[len(ODD_TEXTS)] > 2

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import hamming_search, jaccard_join, language, mixing, packing, quality, secret_scan, sharding, token_files, toxicity
+from careflow.llm import (
+    alignment,
+    byte_pairs,
+    hamming_search,
+    jaccard_join,
+    language,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    token_files,
+    toxicity,
+)
 from careflow.llm.tables import documents, stored
 from careflow.session import new_work_dir
 
@@ -103,3 +116,20 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     codes = stored(hamming_search.binary_codes(vectors, "vec_id", "embedding"), "binary-codes")
     found = hamming_search.nearest(codes, codes.where("id % 100 = 0"), k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "distance")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match up in every document."""
+    return alignment.aligned(documents(spark, root), *alignment.installed_definitions())
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text they decode to."""
+    ranks = byte_pairs.installed_ranks()
+    ids = byte_pairs.encoded(documents(spark, root), ranks)
+    return byte_pairs.decoded(ids, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

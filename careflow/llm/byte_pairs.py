@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -81,7 +81,7 @@ class PairTable:
 
 
 class BytePairEncoder:
-    """Encodes and decodes with the ranks of byte strings, which are their ids.
+    """Encodes with the ranks of byte strings, which are their ids.
 
     Words of more than ``long_word`` bytes would take as many rounds as bytes,
     each over the whole row, so these rare ones merge their pairs from a heap,
@@ -89,23 +89,13 @@ class BytePairEncoder:
     texts into lists of ids.
     """
 
-    def __init__(self, ranks: dict[bytes, int], long_word: int = 1024, cells: int = 1 << 20):
+    def __init__(self, ranks: dict[bytes, int], long_word: int = 1024, cells: int = 1 << 18):
         self.ranks, self.long_word, self.cells = ranks, long_word, cells
-        by_id = {i: token for token, i in ranks.items()}
-        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.whole = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         self.pairs = PairTable(ranks)
         self.encode = SegmentEncoder(self._encode_segments)
 
-    @classmethod
-    def parse(cls, text: str) -> BytePairEncoder:
-        """From lines with a byte string in base64 and its rank."""
-        lines = (line.split() for line in text.splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
-
-    # ------------------------------------------------------------- merging
-
     def _merge_rows(self, words: list[bytes], width: int) -> list[bytes]:
         """Ids of words of at most ``width`` bytes, as ``byte_slices``."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -190,24 +180,31 @@ class BytePairEncoder:
         ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
         return [ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]) for words in split]
 
+
+class Vocabulary:
+    """The bytes of each token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_id = {i: token for token, i in ranks.items()}
+        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for; NULL for NULL."""
-        offsets = ids.value_lengths().fill_null(0).to_numpy()
-        tokens = self.tokens.take(ids.flatten())
-        ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy())])
-        bounds = ends[np.concatenate([[0], np.cumsum(offsets)])]
-        data = tokens.buffers()[2]
-        start = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset] if len(tokens) else 0
-        whole = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(ids), [None, pa.py_buffer((bounds + start).astype(np.int64)), data or pa.py_buffer(b"")]
-        )
-        return pc.if_else(ids.is_valid(), whole, None).cast(pa.binary())
+        offsets = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
+        listed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self.tokens.take(ids.flatten()))
+        return pc.if_else(ids.is_valid(), pc.binary_join(listed, b""), None)
+
+
+def parse_ranks(text: str) -> dict[bytes, int]:
+    """From lines with a byte string in base64 and its rank."""
+    lines = (line.split() for line in text.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 @cache
-def _encoder(ranks: str) -> BytePairEncoder:
-    """One per worker process: what it remembers serves all of its tasks."""
-    return BytePairEncoder.parse(ranks)
+def _cached(kind: Callable, ranks: str):
+    """One per worker process: what an encoder remembers serves all of its tasks."""
+    return kind(parse_ranks(ranks))
 
 
 def installed_ranks() -> str:
@@ -224,9 +221,9 @@ def encoded(docs: DataFrame, ranks: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = _cached(BytePairEncoder, shared.value)
         for batch in batches:
-            for piece in small_slices(batch, "text", 4 << 20):
+            for piece in small_slices(batch, "text", 1 << 20):
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], encoder.encode(piece["text"])], ["doc_id", "ids"])
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -238,8 +235,8 @@ def decoded(docs: DataFrame, ranks: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, encoder.decode(batch["ids"])], [*batch.schema.names, "decoded"])
+        vocabulary = _cached(Vocabulary, shared.value)
+        for piece in (b.slice(start, 512) for b in batches for start in range(0, len(b), 512)):
+            yield pa.RecordBatch.from_arrays([*piece.columns, vocabulary.decode(piece["ids"])], [*piece.schema.names, "decoded"])
 
     return docs.mapInArrow(decode, T.StructType([*docs.schema.fields, T.StructField("decoded", T.BinaryType())]))

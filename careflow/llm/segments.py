@@ -48,7 +48,7 @@ class SegmentEncoder:
     of 32-bit integers. About ``remembered`` segments are kept from call to call.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], remembered: int = 200_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], remembered: int = 100_000):
         self.encode, self.remembered = encode, remembered
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}

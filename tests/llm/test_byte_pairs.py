@@ -9,13 +9,13 @@ import pytest
 import tiktoken
 
 from careflow.llm import byte_pairs
-from careflow.llm.byte_pairs import BytePairEncoder
+from careflow.llm.byte_pairs import BytePairEncoder, Vocabulary
 from tests.llm.rows import ODD_TEXTS, corpus
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    return BytePairEncoder.parse(byte_pairs.installed_ranks())
+    return BytePairEncoder(byte_pairs.parse_ranks(byte_pairs.installed_ranks()))
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def test_every_character(encoder, library):
     texts = [f"a{c}b {c} 1{c}{c} x" for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000), 0xE0001, 0x10FFFF])]
     found = encoder.encode(pa.array(texts))
     assert found.to_pylist() == library.encode_ordinary_batch(texts)
-    assert encoder.decode(found).to_pylist() == [t.encode() for t in texts]
+    assert Vocabulary(encoder.ranks).decode(found).to_pylist() == [t.encode() for t in texts]
 
 
 def test_mixed_white_space_and_marks(encoder, library):

@@ -90,7 +90,8 @@ class WordTokenizer:
         pairs = []
         for word in words:
             stem = word.rstrip(string.punctuation)
-            if not stem or not stem[-1].isalnum() or "<|" in word:
+            # Other letters may end in a mark that belongs to the punctuation after it.
+            if not (stem[-1:].isascii() and stem[-1:].isalnum()) or "<|" in word:
                 stem = word
             pairs.append((stem, word[len(stem) :]))
         known = self._learn({part for pair in pairs for part in pair})

@@ -17,7 +17,7 @@ from careflow.llm import token_files
 from careflow.llm.queries import token_documents
 from tests.llm.rows import ODD_TEXTS, corpus
 
-WORDS = ["It's DON'T dogs' x...!?", "<|endoftext|> a<|ENDOFTEXT|>b", "é́ É, … , nbsp x", "İi ſt ﬁ 12³ ½", "a\x00b '", "--x's."]
+WORDS = ["It's DON'T dogs' x...!?", "<|endoftext|> a<|ENDOFTEXT|>b", "é́ É, … , nbsp x", "İi ſt ﬁ 12³ ½", "a\x00b '", "--x's.", "ŞİRKETİ. BELGESİ, तरफ़, é."]
 
 
 @pytest.fixture(scope="module")

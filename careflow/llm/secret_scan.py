@@ -11,6 +11,7 @@ the remaining candidates are searched. Rules without a mandatory trigram
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -122,6 +123,25 @@ def candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) ->
     )
 
 
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+
+
+def in_runs(items: Column, length: int = 256) -> Column:
+    """An array as an array of short ones, so that lists that grow step by step stay short."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(length)))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.slice(items, i, length))
+
+
+def running(runs: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The value before each run, where ``step`` gives it from the last one and a run."""
+    return F.aggregate(
+        runs,
+        F.struct(start.alias("at"), F.array().cast("array<int>").alias("seen")),
+        lambda a, run: F.struct(step(a["at"], run).alias("at"), F.array_append(a["seen"], a["at"]).alias("seen")),
+        lambda a: a["seen"],
+    )
+
+
 def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     """(start, rank, kind, end) of the rule's matches, leftmost and not overlapping.
 
@@ -132,29 +152,38 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     between = F.transform(F.split(text, rule.pattern, -1), F.length)
     matched = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
     judged = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
-    walked = F.aggregate(
-        F.arrays_zip(between.alias("gap"), matched.alias("match"), judged.alias("judged")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>").alias("spans")),
-        lambda a, m: F.struct(
-            (a["at"] + m["gap"] + F.coalesce(m["match"], F.lit(0))).alias("at"),
-            F.when(
-                m["judged"] >= rule.least,
-                F.array_append(
-                    a["spans"],
-                    F.struct(
-                        (a["at"] + m["gap"]).alias("start"),
-                        F.lit(rank).alias("rank"),
-                        F.lit(rule.kind).alias("kind"),
-                        (a["at"] + m["gap"] + m["match"]).alias("end"),
+    passed = lambda m: m["gap"] + F.coalesce(m["match"], F.lit(0))
+
+    def spans(run: Column, before: Column) -> Column:
+        return F.aggregate(
+            run,
+            F.struct(before.alias("at"), F.array().cast(SPANS).alias("spans")),
+            lambda a, m: F.struct(
+                (a["at"] + passed(m)).alias("at"),
+                F.when(
+                    m["judged"] >= rule.least,
+                    F.array_append(
+                        a["spans"],
+                        F.struct(
+                            (a["at"] + m["gap"]).alias("start"),
+                            F.lit(rank).alias("rank"),
+                            F.lit(rule.kind).alias("kind"),
+                            (a["at"] + m["gap"] + m["match"]).alias("end"),
+                        ),
                     ),
-                ),
-            )
-            .otherwise(a["spans"])
-            .alias("spans"),
-        ),
-        lambda a: a["spans"],
-    )
-    return F.when(text.rlike(rule.pattern), walked)
+                )
+                .otherwise(a["spans"])
+                .alias("spans"),
+            ),
+            lambda a: a["spans"],
+        )
+
+    # Each value that is used more than once is bound in a lambda, so that it is computed once.
+    zipped = F.arrays_zip(between.alias("gap"), matched.alias("match"), judged.alias("judged"))
+    runs = F.transform(F.array(zipped), lambda z: in_runs(z))
+    total = lambda at, run: at + F.aggregate(run, F.lit(0), lambda n, m: n + passed(m))
+    walked = F.transform(runs, lambda r: F.flatten(F.zip_with(r, running(r, F.lit(0), total), spans)))
+    return F.when(text.rlike(rule.pattern), walked[0])
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -172,7 +201,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     d, c = docs.select(F.struct("*").alias("row")).alias("d"), found.alias("c")
     joined = d.join(c, F.col("d.row.doc_id").eqNullSafe(F.col("c.doc_id")), "left").select("row", "kinds")
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
     parts = []
     for rank, rule in enumerate(rules):
         spans = rule_spans(text, rule, rank)
@@ -189,21 +218,35 @@ def redacted(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[sec
     """
     scanned = scan(docs, rules)
     text = F.col("row.text")
-    # What stays: the text before each span that starts after all earlier ones end.
-    kept = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("kept")),
-        lambda a, s: F.struct(
-            F.greatest(a["end"], s["end"]).alias("end"),
-            F.when(
-                (s["start"] >= a["end"]),
-                F.array_append(a["kept"], F.substring(text, a["end"] + 1, s["start"] - a["end"])),
-            )
-            .otherwise(a["kept"])
-            .alias("kept"),
-        ),
-        lambda a: F.array_append(a["kept"], F.substring(text, a["end"] + 1, F.length(text))),
-    )
+    ends = lambda at, run: F.greatest(at, F.array_max(F.transform(run, lambda s: s["end"])))
+
+    def kept(run: Column, before: Column) -> Column:
+        """What stays up to the end of a run: the text before each span that starts after all earlier ones end."""
+        # The stretch of text is cut out once, as a position deep in a long text takes long to reach.
+        stretch = F.array(F.substring(text, before + 1, ends(before, run) - before))
+        return F.transform(
+            stretch,
+            lambda part: F.aggregate(
+                run,
+                F.struct(before.alias("end"), F.array().cast("array<string>").alias("kept")),
+                lambda a, s: F.struct(
+                    F.greatest(a["end"], s["end"]).alias("end"),
+                    F.when(
+                        s["start"] >= a["end"],
+                        F.array_append(a["kept"], F.substring(part, a["end"] - before + 1, s["start"] - a["end"])),
+                    )
+                    .otherwise(a["kept"])
+                    .alias("kept"),
+                ),
+                lambda a: a["kept"],
+            ),
+        )[0]
+
+    last = F.substring(text, F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length(text))
+    pieces = F.transform(
+        F.array(in_runs(F.col("spans"))), lambda r: F.flatten(F.zip_with(r, running(r, F.lit(0), ends), kept))
+    )[0]
+    kept = F.array_append(pieces, last)
     clean = scanned.select("row", F.when(F.size("spans") > 0, F.array_join(kept, mark)).otherwise(text).alias("clean"))
     changed = {"text": F.col("clean")}
     if "n_chars" in docs.columns:

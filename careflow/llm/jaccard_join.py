@@ -272,8 +272,8 @@ def without_copies(docs: DataFrame, **options) -> DataFrame:
     """
     unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
     if unclear.isEmpty():
-        copies = similar_groups(docs, **options).where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
-        return docs.join(copies, docs["doc_id"] == F.col("copy"), "left_anti")
+        copies = similar_groups(docs, **options).where("doc_id <> component_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti")
     # Ids that are missing or repeat don't tell rows apart, so the rows are numbered.
     rows = stored(docs.select(F.monotonically_increasing_id().alias("n"), F.struct("*").alias("row")), "numbered-rows")
     groups = similar_groups(rows.select(F.col("n").alias("doc_id"), "row.text"), **options)

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from careflow.llm import jaccard_join
 from careflow.llm.queries import similar_documents
@@ -69,8 +70,8 @@ def test_odd_rows_and_blocks(spark, block_rows):
     want = plain_groups(dict(enumerate(texts)))
     got = jaccard_join.similar_groups(docs, block_rows=block_rows).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
-    kept = jaccard_join.without_copies(docs)
-    assert kept.columns == docs.columns
+    kept = jaccard_join.without_copies(docs.withColumn("copy", F.lit("x")))
+    assert kept.columns == [*docs.columns, "copy"]
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, c) in want.items() if i == c)
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 

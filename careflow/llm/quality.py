@@ -1,13 +1,15 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Fixed cutoffs ("at most 10% symbols") reject whole languages and formats.
-Here every measured share is summarised per language and source in a
-mergeable quantile sketch, the limit is read off the sketch, and a document
+Here every judged measure is summarised per language and source in a
+mergeable quantile sketch, the limits are read off the sketch, and a document
 fails when it lies far outside what its own group does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from careflow.llm.tables import SPACE, stored, words
 
 SYMBOLS = "[#*$%&|<>]"
 
-# Shares that are judged against their group, each with the slack that is
-# always allowed beyond the group's quartiles. Without it a group in which
-# nearly every document has a share of zero would reject the first symbol.
-SHARES = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.1}
+JUDGED = ("symbol_share", "dup_line_share", "repeat_share", "word_length")
+# Where the distance of a usual document from its group's median is read. Most
+# texts have no symbols or repeats at all, so the tail has to tell it for these.
+QUANTILES = (0.75, 0.95, 0.99)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -88,69 +90,81 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def with_shares(measures: DataFrame) -> DataFrame:
-    """Adds the judged shares (0 for a text without words or lines)."""
+def with_judged(measures: DataFrame) -> DataFrame:
+    """Adds what is judged (0 for a text without words or lines)."""
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)).cast("double")
     return measures.withColumns(
         {
             "symbol_share": share("n_symbols", "word_chars"),
             "dup_line_share": share("n_dup_lines", "n_lines"),
             "repeat_share": share("n_repeat_words", "n_words"),
+            "word_length": share("word_chars", "n_words"),
         }
     )
 
 
 def group_sketches(measures: DataFrame, k: int = 800) -> DataFrame:
-    """One mergeable quantile sketch per share, language and source.
+    """One mergeable quantile sketch per judged measure, language and source.
 
     The rows of this table can be kept and merged with those of later
     batches; a sketch's size depends on ``k``, not on the rows it has seen.
     """
     return measures.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(c, F.lit(k)).alias(c) for c in SHARES)
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(c, F.lit(k)).alias(c) for c in JUDGED)
     )
 
 
-def limits(sketches: DataFrame, spread: float = 3.0, min_rows: int = 100) -> DataFrame:
-    """The upper limit of every share per language and source.
+def limits(sketches: DataFrame, spread: float = 4.0, min_rows: int = 100) -> DataFrame:
+    """The limits of every judged measure per language and source.
 
-    Limit: third quartile plus ``spread`` times the distance between the
-    quartiles, plus the share's slack. In a group of fewer than ``min_rows``
-    documents the quartiles are blended with those of its whole language,
+    A limit lies beyond a quantile by ``spread`` times that quantile's distance
+    from the median. The first of ``QUANTILES`` that differs from the median
+    counts, for the lower limit mirrored; if none does, the median is the limit,
+    beyond which one document in a hundred lies. In a group of fewer than ``min_rows``
+    documents the quantiles are blended with those of its whole language,
     from the merged sketches of all its sources: the group's own count as
     much as it has rows, so no single document changes the limits at once.
     """
-    by_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in SHARES))
+    by_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in JUDGED))
     both = sketches.alias("s").join(by_language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-
     own = F.least(F.lit(1.0), F.col("n") / min_rows)
 
-    def limit(share: str, slack: float) -> Column:
-        quartile = lambda sketch, q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
-        low, high = (own * quartile(share, q) + (1 - own) * quartile(f"all_{share}", q) for q in (0.25, 0.75))
-        return (high + spread * (high - low) + slack).alias(f"max_{share}")
+    def blended(measure: str, q: float) -> Column:
+        quantile = lambda sketch: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
+        return own * quantile(measure) + (1 - own) * quantile(f"all_{measure}")
 
-    return both.select("s.lang", "s.source", *(limit(c, slack) for c, slack in SHARES.items()))
+    def limit(measure: str, quantiles: Iterable[float]) -> Column:
+        median = blended(measure, 0.5)
+        usual = F.coalesce(*(F.nullif(blended(measure, q), median) for q in quantiles), median)
+        return usual + spread * (usual - median)
+
+    return both.select(
+        "s.lang",
+        "s.source",
+        *(limit(c, [1 - q for q in QUANTILES]).alias(f"min_{c}") for c in JUDGED),
+        *(limit(c, QUANTILES).alias(f"max_{c}") for c in JUDGED),
+    )
 
 
-def judge(docs: DataFrame, spread: float = 3.0, min_rows: int = 100) -> DataFrame:
+def judge(docs: DataFrame, spread: float = 4.0, min_rows: int = 100) -> DataFrame:
     """Every document with its measures, its group's limits and the verdict.
 
-    ``kept`` is false if the base rules fail or any share lies above the
-    group's limit. Documents without language or source form groups of their
+    ``kept`` is false if the base rules fail or any judged measure lies beyond
+    its group's limits. Documents without language or source form groups of their
     own. Repeated rows are judged alike; an empty table gives no rows.
     """
-    measures = stored(with_shares(text_measures(docs)), "quality-measures")
+    measures = stored(with_judged(text_measures(docs)), "quality-measures")
     # Sketches are randomised, so the limits are fixed before they are used.
     # The base rules' failures say nothing about what is usual in a group.
     bounds = stored(limits(group_sketches(measures.where(~base_failed())), spread, min_rows), "quality-limits")
     within = F.lit(True)
-    for share in SHARES:
-        within = within & F.coalesce(F.col(share) <= F.col(f"max_{share}"), F.lit(True))
+    for c in JUDGED:
+        beyond = (F.col(c) < F.col(f"min_{c}")) | (F.col(c) > F.col(f"max_{c}"))
+        within = within & ~F.coalesce(beyond, F.lit(False))
     m, b = measures.alias("m"), bounds.alias("b")
     joined = m.join(
         b, F.col("m.lang").eqNullSafe(F.col("b.lang")) & F.col("m.source").eqNullSafe(F.col("b.source")), "left"
     )
-    return joined.select("m.*", *(f"b.max_{c}" for c in SHARES)).withColumns(
+    return joined.select("m.*", *(f"b.{side}_{c}" for side in ("min", "max") for c in JUDGED)).withColumns(
         {"base_failed": base_failed(), "kept": ~base_failed() & within}
     )

@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Quality verdict on every document, by limits adapted to its language and source."""
     judged = quality.judge(documents(spark, root))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*first, *quality.SHARES, *(f"max_{c}" for c in quality.SHARES))
+    return judged.select(*first, *quality.JUDGED, *(f"{side}_{c}" for side in ("min", "max") for c in quality.JUDGED))
 
 
 def token_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -62,8 +64,30 @@ def test_small_groups_keep_a_part_of_their_own_limits(spark):
     """A source with half of the rows for limits of its own lies halfway to its language."""
     plain = " ".join(f"word{i}" for i in range(60))
     marked = " ".join(f"w{i}|" for i in range(60))
-    rows = [(i, plain, "en", "prose") for i in range(900)] + [(1000 + i, marked, "en", "tables") for i in range(50)]
+    rows = [(i, plain, "en", "prose") for i in range(9000)] + [(10_000 + i, marked, "en", "tables") for i in range(50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     found = quality.judge(docs).where("source = 'tables'").select("symbol_share", "max_symbol_share").distinct().collect()
-    (share, most), slack = found[0], quality.SHARES["symbol_share"]
-    assert len(found) == 1 and abs(most - (share / 2 + slack)) < 1e-9
+    (share, most), = found
+    assert abs(most - share / 2) < 1e-9
+
+
+def test_limits_equal_exact_quantiles(spark):
+    """Small groups fit into their sketches, so the limits are those of the sorted values."""
+    draw = random.Random(4)
+    makers = {
+        "symbol_share": lambda: 0.0,
+        "dup_line_share": lambda: draw.choice([0.0] * 40 + [0.5]),
+        "repeat_share": lambda: max(0.0, draw.gauss(-1, 1)),
+        "word_length": lambda: draw.gauss(5, 1),
+    }
+    rows = [(lang, source, *(make() for make in makers.values())) for lang in ("en", None) for source in "ab" for _ in range(200)]
+    df = spark.createDataFrame(rows, ["lang", "source", *makers])
+    found = quality.limits(quality.group_sketches(df), spread=2.0).collect()
+    assert len(found) == 4
+    for r in found:
+        for i, c in enumerate(makers, 2):
+            values = sorted(row[i] for row in rows if row[:2] == (r.lang, r.source))
+            at = lambda q: values[math.ceil(q * len(values)) - 1]
+            for side, quantiles in (("max", (0.75, 0.95, 0.99)), ("min", (0.25, 0.05, 0.01))):
+                usual = next((at(q) for q in quantiles if at(q) != at(0.5)), at(0.5))
+                assert abs(r[f"{side}_{c}"] - (3 * usual - 2 * at(0.5))) < 1e-9, (side, c)

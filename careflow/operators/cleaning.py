@@ -196,7 +196,11 @@ def prepare_directory(
     Repeats are judged on the kept text (ZIP still whole) plus ``keep``, NULL
     equal to NULL; rows differing only in a dropped column collapse.
     """
-    df = directory_kept_text(df, excluded_npis, keep, tokens).dropDuplicates()
+    return with_directory_values(directory_kept_text(df, excluded_npis, keep, tokens).dropDuplicates(), year)
+
+
+def with_directory_values(df: DataFrame, year: int = DEFAULT_EXPERIENCE_YEAR) -> DataFrame:
+    """Kept directory text with its typed values and the ``reasons`` against loading a row."""
     grd = parse_decimal("grd_yr")
     members = parse_integer("num_org_mem")
     tele = telehealth_flag("telehlth")

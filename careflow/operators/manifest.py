@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careflow.operators import cleaning
 from careflow.schemas import FEED_COLUMNS, text_schema
 from careflow.sources import landings
-from careflow.sources.csv_io import restore_empty
+from careflow.sources.csv_io import holds_line_breaks, restore_empty
 
 
 def load_history(
@@ -77,7 +77,8 @@ def land_raw_feed(
     schema = text_schema((*cols, "path"))
     back = (
         spark.read.schema(schema)
-        .options(header="true", quote='"', escape='"', emptyValue="careflow-empty", mode="FAILFAST")
+        .options(header="true", quote='"', escape='"', emptyValue="careflow-empty", mode="FAILFAST",
+                 multiLine=holds_line_breaks(spark, f"{out}/*"))
         .csv(out)
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from careflow.operators import cleaning, graph, history, manifest, models, sketches, upserts, validation
-from careflow.plans import dashboards, loads, reports, views
+from careflow.plans import dashboards, documents, loads, recovery, reports, views, warehouse
 from careflow.schemas import DIRECTORY_SCHEMA, SURVEY_SCHEMA
 from careflow.session import new_work_dir
 from careflow.sources import landings
@@ -636,3 +636,45 @@ def score_quarantine_by_org(spark: SparkSession, root: str) -> DataFrame:
         landings.read_raw(spark, root, "submission_files"), "period", "landed_at")
     return validation.score_quarantine_by_org(cleaning.prepare_scores(scores), "scores").unionByName(
         validation.score_quarantine_by_org(cleaning.prepare_scores(submissions), "submissions"))
+
+
+# ------------------------------------------------------- warehouse and exports
+
+
+def warehouse_rebuild(spark: SparkSession, root: str, database: str = "careflow_warehouse") -> DataFrame:
+    """Drop the warehouse database, load every delivery anew and count its tables' periods."""
+    return warehouse.rebuild(spark, root, loads.Zones.under(new_work_dir(spark, "warehouse")), database)
+
+
+def catalog_views(spark: SparkSession, root: str, database: str = "careflow_views") -> DataFrame:
+    """Row counts of the stored reporting views before and after the tables are reloaded."""
+    zones = loads.Zones.under(new_work_dir(spark, "catalog-views"))
+    warehouse.forget_database(spark, database, new_work_dir(spark, "forgotten"))
+    return warehouse.view_counts_after_reload(spark, root, zones, database)
+
+
+def load_reconciliation(spark: SparkSession, root: str, database: str = "careflow_audit") -> DataFrame:
+    """What became of every raw row of each feed and period in a load of all deliveries."""
+    zones = loads.Zones.under(new_work_dir(spark, "reconciled"))
+    warehouse.forget_database(spark, database, new_work_dir(spark, "forgotten"))
+    return warehouse.audited_load(spark, root, zones, database)
+
+
+def clinician_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One search document per clinician, written as JSON lines and read back."""
+    z = RawZone.load(spark, root)
+    latest = reports.scores_upsert_latest(z.scores_every_landing())
+    found = documents.clinician_documents(z.directory_delivery(), z.survey_delivery(), latest)
+    return documents.write_documents(found, new_work_dir(spark, "clinician-documents"))
+
+
+def clinician_state_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Clinicians listed, delisted and moving between states from delivery to delivery."""
+    z = RawZone.load(spark, root)
+    return recovery.clinician_state_balance(z.directory_by_period(), _periods(spark, root, "directory"))
+
+
+def org_id_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed organisation ids for survey and score rows that lost theirs."""
+    z = RawZone.load(spark, root)
+    return recovery.org_id_recovery(z.directory, z.survey, z.scores)

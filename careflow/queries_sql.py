@@ -700,7 +700,13 @@ SCORES_CLEAN_ON_ARRIVAL_SQL = with_ctes(_SCORES_FIRST, body=f"SELECT path, {_SCO
 SCORES_AUTO_INGEST_SQL = with_ctes(
     _SCORES_FIRST, body=f"SELECT path, timezone('UTC', landed_at) AS loaded_at, {_SCORE_COLS} FROM clean_scores"
 )
-INGEST_RESTART_CATCHUP_SQL = SCORES_AUTO_INGEST_SQL
+# A path that first landed by the midpoint keeps that landing; others show their latest one.
+INGEST_RESTART_CATCHUP_SQL = with_ctes(_SCORES_EVERY, body=f"""
+SELECT path, timezone('UTC', landed_at) AS loaded_at, {_SCORE_COLS} FROM clean_scores WHERE file_id IN (
+  SELECT CASE WHEN min(landed_at) <= (SELECT min(landed_at) + (max(landed_at) - min(landed_at)) / 2
+                                      FROM landed_files WHERE feed = 'scores')
+              THEN arg_min(file_id, (landed_at, file_id)) ELSE arg_max(file_id, (landed_at, file_id)) END
+  FROM landed_files WHERE feed = 'scores' GROUP BY path)""")
 SURVEY_AUTO_INGEST_SQL = with_ctes(_SURVEY_FIRST, body=f"SELECT period, path, {_SURVEY_COLS} FROM clean_survey")
 STREAM_SCORE_COUNTS_BY_SOURCE_SQL = with_ctes(_SCORES_FIRST, body="""
 SELECT source, count(*) AS n_rows, count(DISTINCT path) AS n_files, avg(final_MIPS_score) AS mean_final,

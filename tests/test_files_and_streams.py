@@ -12,10 +12,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from careflow.operators.manifest import land_raw_feed
 from careflow.plans import loads
 from careflow.schemas import DIRECTORY_FEED_COLUMNS, SCORE_FEED_COLUMNS, SURVEY_SCHEMA
 from careflow.sources import csv_io
 from careflow.streaming import ingest
+from careflow.streaming.directory import start_directory_load
 
 HEADER = ",".join(SCORE_FEED_COLUMNS)
 
@@ -179,3 +181,65 @@ def test_stream_with_wrong_field_count_fails(spark, scratch):
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+LANDING = "file_id bigint, feed string, path string, period string, landed_at timestamp, codec string, n_bytes bigint"
+
+
+def landings_of(spark, rows):
+    """Manifest rows from (file_id, feed, path, landing second)."""
+    return spark.createDataFrame([(i, f, p, p.split("/")[2], second, None, 0) for i, f, p, second in rows],
+                                 LANDING.replace("timestamp", "double")).withColumn("landed_at", F.timestamp_micros((F.col("landed_at") * 1e6).cast("long")))
+
+
+def test_file_rewritten_before_it_is_read_has_its_later_time(spark, scratch):
+    zone, manifest, a, b = f"{scratch}/zone", f"{scratch}/landed", "raw/scores/2024-01/a.csv", "raw/scores/2024-01/b.csv"
+    start = 1_700_000_000.123456
+    landings_of(spark, [(1, "scores", a, start), (2, "scores", b, start + 1), (3, "scores", a, start + 60), (4, "scores", b, start + 61)]).write.parquet(manifest)
+    load = lambda now: ingest.start_feed_load(spark, "scores", zone, manifest, f"{scratch}/table", f"{scratch}/ckpt", now)
+    write(f"{zone}/{a}", [score_line("1", "1")], mtime=start)
+    ingest.run_until_caught_up(load)
+    # While the load is stopped both files are rewritten; only b was not read before.
+    write(f"{zone}/{a}", [score_line("2", "1")], mtime=start + 60)
+    write(f"{zone}/{b}", [score_line("3", "1")], mtime=start + 61)
+    ingest.run_until_caught_up(load)
+    rows = {(r.path, r.NPI, r.loaded_at.timestamp()) for r in spark.read.parquet(f"{scratch}/table").collect()}
+    assert rows == {(a, "1", start), (b, "3", start + 61)}
+
+
+def test_directory_rows_load_once_per_period(spark, scratch):
+    """Files share rows, and the load restarts between them."""
+    zone, manifest = f"{scratch}/zone", f"{scratch}/landed"
+    paths = [f"raw/directory/{p}" for p in ("2024-05/a.csv", "2024-05/b.csv", "2024-05/c.csv", "2024-06/a.csv")]
+    landings_of(spark, [(i, "directory", p, 1_700_000_000.0 + i) for i, p in enumerate(paths)]).write.parquet(manifest)
+    load = lambda now: start_directory_load(spark, zone, manifest, f"{scratch}/table", f"{scratch}/ckpt", now)
+
+    def land(path, *rows):
+        os.makedirs(os.path.dirname(f"{zone}/{path}"), exist_ok=True)
+        lines = [",".join(dict(zip(("npi", "telehlth", "telephone_number", "zip_code"), r)).get(c, "") for c in DIRECTORY_FEED_COLUMNS) for r in rows]
+        with open(f"{zone}/{path}", "w") as f:
+            f.write("\n".join([",".join(DIRECTORY_FEED_COLUMNS), *lines]) + "\n")
+
+    land(paths[0], ("1", "Y", "555"), ("1", "Y", "556"), ("2", "maybe", ""))
+    ingest.run_until_caught_up(load)
+    land(paths[1], ("1", "Y", "557"), ("3", "Y", "", "123456789"), ("2", "maybe", ""))
+    land(paths[2], ("3", "Y", "", "123456789"), ("3", "Y", "", "123450000"), ("", "", ""))
+    land(paths[3], ("1", "Y", "555"))
+    ingest.run_until_caught_up(load)
+    ingest.run_until_caught_up(load)
+    table = spark.read.parquet(f"{scratch}/table")
+    assert sorted((r.path[14:], r.NPI or "", r.zipcode) for r in table.collect()) == [
+        ("2024-05/a.csv", "1", "Unk"), ("2024-05/b.csv", "3", "12345"), ("2024-05/c.csv", "", "Unk"),
+        ("2024-05/c.csv", "3", "12345"), ("2024-06/a.csv", "1", "Unk"),
+    ]
+    refused = spark.read.parquet(f"{scratch}/table_quarantine").collect()
+    assert [(r.path, r.npi, r.reasons) for r in refused] == [(paths[0], "2", ["telehealth_invalid"])]
+
+
+def test_raw_landing_keeps_line_breaks(spark, scratch):
+    path = "raw/scores/2024-01/a.csv"
+    row = [f"v{i}" for i in range(len(SCORE_FEED_COLUMNS))]
+    row[9] = 'North\n"Clinic"'
+    raw = spark.createDataFrame([(*row, 1)], ", ".join(f"{c} string" for c in SCORE_FEED_COLUMNS) + ", file_id bigint")
+    back = land_raw_feed(spark, raw, landings_of(spark, [(1, "scores", path, 1.0)]), "scores", scratch).collect()
+    assert [tuple(r) for r in back] == [(path, *row)]

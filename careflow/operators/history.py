@@ -8,11 +8,9 @@ profile tuples, and versions are found with windows over one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.sources.snapshots import SnapshotTable
-
 PROFILE_COLUMNS: tuple[str, ...] = ("org_pac_id", "adrs_id", "Telehlth", "Cred")
 
 
@@ -86,36 +84,6 @@ def clinician_states(directory_by_period: DataFrame) -> DataFrame:
     )
 
 
-def clinician_history_scd2(directory_by_period: DataFrame, periods: DataFrame) -> DataFrame:
-    """Versioned history: one row per unbroken run of consecutive deliveries
-    in which a clinician is present with an unchanged state."""
-    seq = period_sequence(periods)
-    latest = seq.agg(F.max("period")).scalar()
-    states = clinician_states(directory_by_period).join(seq.select("period", "idx"), "period")
-    w = Window.partitionBy("NPI").orderBy("idx")
-    state = F.struct("telehealth", "cred", "orgs")
-    starts = (
-        F.lag("idx").over(w).isNull()
-        | (F.lag("idx").over(w) != F.col("idx") - 1)
-        | ~F.lag(state).over(w).eqNullSafe(state)
-    )
-    runs = states.withColumn("start", starts.cast("int")).withColumn(
-        "run", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return (
-        runs.groupBy("NPI", "run")
-        .agg(
-            F.min("period").alias("valid_from"),
-            F.max("period").alias("valid_to"),
-            F.first("telehealth").alias("telehealth"),
-            F.first("cred").alias("cred"),
-            F.first("orgs").alias("orgs"),
-        )
-        .select("NPI", "valid_from", "valid_to", "telehealth", "cred", "orgs",
-                (F.col("valid_to") == latest).alias("is_current"))
-    )
-
-
 def late_file_report(landed: DataFrame) -> DataFrame:
     """Landings that arrived after a landing of a later period of the same feed.
 
@@ -160,52 +128,25 @@ def late_file_report(landed: DataFrame) -> DataFrame:
     )
 
 
-def merge_delivery_into_history(
-    history: DataFrame | None, states: DataFrame, period: str, prev_period: str | None
-) -> DataFrame:
-    """Apply one delivery's clinician states to the versioned history.
+def compare_versions(open_versions: DataFrame, states: DataFrame) -> DataFrame:
+    """Open versions beside the next delivery's clinician states, one row per clinician.
 
-    ``states`` holds (NPI, telehealth, cred, orgs) of the delivery ``period``.
-    A version open at ``prev_period`` with the same state is extended to
-    ``period``; otherwise it stays closed and a new version opens at
-    ``period``. Versions of clinicians absent from the delivery stay closed.
-    Returns the whole history (NPI, valid_from, valid_to, telehealth, cred, orgs).
+    ``open_versions`` has (NPI, valid_from, telehealth, cred, orgs), ``states``
+    the same without valid_from. ``same`` tells whether the version goes on.
     """
-    cols = ["NPI", "valid_from", "valid_to", "telehealth", "cred", "orgs"]
-    fresh = states.select(
-        "NPI", F.lit(period).alias("valid_from"), F.lit(period).alias("valid_to"),
-        "telehealth", "cred", "orgs",
-    )
-    if history is None:
-        return fresh
-    is_open = F.col("valid_to") == F.lit(prev_period) if prev_period else F.lit(False)
-    open_versions = history.filter(is_open).alias("h")
-    s = states.alias("s")
-    same = (
-        (F.col("h.telehealth").eqNullSafe(F.col("s.telehealth")))
-        & (F.col("h.cred").eqNullSafe(F.col("s.cred")))
-        & (F.col("h.orgs").eqNullSafe(F.col("s.orgs")))
-    )
-    extended = open_versions.join(s, (F.col("h.NPI") == F.col("s.NPI")) & same, "left_semi").select(
-        "NPI", "valid_from", F.lit(period).alias("valid_to"), "telehealth", "cred", "orgs"
-    )
-    untouched = history.join(extended.select("NPI", "valid_from"), ["NPI", "valid_from"], "left_anti")
-    opened = fresh.join(extended.select("NPI"), "NPI", "left_anti")
-    return untouched.select(*cols).unionByName(extended.select(*cols)).unionByName(opened.select(*cols))
-
-
-def build_history_by_merge(
-    spark: SparkSession, directory_by_period: DataFrame, periods: list[str], table_path: str
-) -> DataFrame:
-    """Fold every delivery, in period order, into a history snapshot table."""
-    table = SnapshotTable(spark, table_path)
-    states = clinician_states(directory_by_period)
-    prev = None
-    for p in periods:
-        merged = merge_delivery_into_history(
-            table.read_or_none(), states.filter(F.col("period") == p).drop("period"), p, prev
-        )
-        table.write_next(merged)
-        prev = p
-    latest = periods[-1]
-    return table.read_or_none().withColumn("is_current", F.col("valid_to") == F.lit(latest))
+    state = F.struct("telehealth", "cred", "orgs")
+    held = open_versions.select("NPI", "valid_from", state.alias("held"))
+    found = states.select("NPI", state.alias("found"))
+    same = F.col("held").isNotNull() & F.col("held").eqNullSafe(F.col("found"))
+    return held.join(found, "NPI", "full_outer").withColumn("same", same)
+
+
+def open_after(compared: DataFrame, period: str) -> DataFrame:
+    """Versions open once the delivery ``period`` is merged: those that go on, and new ones."""
+    start = F.when(F.col("same"), F.col("valid_from")).otherwise(F.lit(period))
+    return compared.filter(F.col("found").isNotNull()).select("NPI", start.alias("valid_from"), "found.*")
+
+
+def closed_before(compared: DataFrame) -> DataFrame:
+    """Versions that ended with the delivery before."""
+    return compared.filter(F.col("held").isNotNull() & ~F.col("same")).select("NPI", "valid_from", "held.*")

@@ -1,4 +1,4 @@
-"""Keyed "latest row wins" tables and their incremental merge.
+"""The latest row of every key.
 
 A winner is the row with the greatest ordering struct per key. Because
 ``max`` is associative and idempotent, merging batches one at a time, all at
@@ -8,24 +8,24 @@ to rerun after a failure.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.sources.snapshots import SnapshotTable
-
 SURVEY_KEY: tuple[str, ...] = ("org_PAC_ID", "measure_cd")
 SCORE_KEY: tuple[str, ...] = ("NPI", "org_pac_id", "source")
 
 
+SURVEY_VALUES: tuple[str, ...] = (
+    "period", "landed_at", "file_id", "prf_rate", "patient_count", "Facility_Name", "measure_title",
+)
+
+
 def survey_winner_order() -> Column:
     """Greatest period, landed_at, file_id; then prf_rate and patient_count
     descending with NULL last."""
-    return F.struct(
-        "period", "landed_at", "file_id", "prf_rate", "patient_count",
-        "Facility_Name", "measure_title",
-    )
+    return F.struct(*SURVEY_VALUES)
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: Column, values: Sequence[str]) -> DataFrame:
@@ -44,60 +44,6 @@ def latest_by_key(rows: DataFrame, key: Sequence[str], order: Column, values: Se
     )
 
 
-def survey_upsert_latest(survey_every_landing: DataFrame) -> DataFrame:
-    """Current survey result per (org_PAC_ID, measure_cd), latest delivery first."""
-    rows = survey_every_landing.withColumn("updated_at", F.col("landed_at"))
-    out = latest_by_key(
-        rows,
-        SURVEY_KEY,
-        survey_winner_order(),
-        ["period", "Facility_Name", "measure_title", "prf_rate", "patient_count", "landed_at"],
-    )
-    return out.select(
-        *SURVEY_KEY, "period", "Facility_Name", "measure_title", "prf_rate", "patient_count",
-        F.col("landed_at").alias("updated_at"),
-    )
-
-
-def merge_snapshot(
-    spark: SparkSession,
-    table_path: str,
-    incoming: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge ``incoming`` into a keyed table kept as numbered Parquet snapshots.
-
-    The current snapshot and the incoming rows are combined with ``merge``
-    (a function of the union) and written as the next snapshot, so a failed
-    merge never leaves a half-written current table. Returns the new table.
-    """
-    table = SnapshotTable(spark, table_path)
-    current = table.read_or_none()
-    combined = incoming if current is None else current.unionByName(incoming, allowMissingColumns=True)
-    return table.write_next(merge(combined))
-
-
-def merge_latest(
-    spark: SparkSession,
-    table_path: str,
-    incoming: DataFrame,
-    key: Sequence[str],
-    order: Callable[[], Column],
-    values: Sequence[str],
-) -> DataFrame:
-    """Merge ``incoming`` rows into a keyed snapshot table: new keys are
-    inserted, existing keys updated when the incoming row wins ``order``.
-
-    Merging the same rows again leaves the table unchanged.
-    """
-    cols = [*key, *values]
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, key, order(), values).select(*cols)
-
-    return merge_snapshot(spark, table_path, incoming.select(*cols), merge)
-
-
 SCORE_VALUES: tuple[str, ...] = (
     "landed_at", "file_id", "final_MIPS_score", "Quality_category_score", "PI_category_score",
     "IA_category_score", "final_MIPS_score_without_CPB",
@@ -107,16 +53,3 @@ SCORE_VALUES: tuple[str, ...] = (
 def score_winner_order() -> Column:
     """Greatest landed_at, then file_id; then greatest final and quality score."""
     return F.struct(*SCORE_VALUES)
-
-
-def merge_score_landings(spark: SparkSession, table_path: str, landing_rows: DataFrame) -> DataFrame:
-    """Merge cleaned score rows of some landings (with file_id and landed_at)
-    into the persistent latest-score table."""
-    return merge_latest(spark, table_path, landing_rows, SCORE_KEY, score_winner_order, SCORE_VALUES)
-
-
-def merge_survey_landings(spark: SparkSession, table_path: str, landing_rows: DataFrame) -> DataFrame:
-    """Merge cleaned survey rows of some landings (with period, landed_at and
-    file_id) into the persistent current-survey table."""
-    values = ("period", "landed_at", "file_id", "prf_rate", "patient_count", "Facility_Name", "measure_title")
-    return merge_latest(spark, table_path, landing_rows, SURVEY_KEY, survey_winner_order, values)

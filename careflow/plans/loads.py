@@ -100,11 +100,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def replace_period(df: DataFrame, table: str, period: str) -> None:
+def replace_period(df: DataFrame, table: str, period: str, column: str = "period") -> None:
     """Make ``df`` (columns in table order, without the period) the whole
-    content of one period. Without rows the period ends empty."""
+    content of one period. Without rows the period ends empty. ``column``
+    names the table's period column."""
     df.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (period = :period) SELECT * FROM {{rows}}",
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = :period) SELECT * FROM {{rows}}",
         args={"period": period},
         rows=df,
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from careflow.operators import cleaning, graph, history, manifest, models, sketches, upserts, validation
-from careflow.plans import dashboards, documents, loads, recovery, reports, views, warehouse
+from careflow.plans import dashboards, documents, loads, merges, recovery, reports, views, warehouse
 from careflow.schemas import DIRECTORY_SCHEMA, SURVEY_SCHEMA
 from careflow.session import new_work_dir
 from careflow.sources import landings
@@ -238,12 +238,10 @@ def directory_changes_between_deliveries(spark: SparkSession, root: str) -> Data
 
 
 def clinician_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned clinician history, updated by merge one delivery at a time."""
+    """Versioned clinician history: a persistent table that each call brings
+    up to date by merging the deliveries landed since."""
     z = RawZone.load(spark, root)
-    table = new_work_dir(spark, "history")
-    return history.build_history_by_merge(
-        spark, z.directory_by_period(), _periods(spark, root, "directory"), table
-    )
+    return merges.update_history(spark, merges.table_for(root, "history"), z.directory, z.landed)
 
 
 # --------------------------------------------------------------- survey reports
@@ -271,14 +269,10 @@ def unmatched_survey_orgs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current survey result per organisation and measure, merged into a
-    persistent keyed table delivery by delivery (the latest one twice)."""
+    """One current survey result per organisation and measure: a persistent
+    table into which each call merges the deliveries landed since."""
     z = RawZone.load(spark, root)
-    rows = z.survey_every_landing()
-    table = new_work_dir(spark, "survey-upsert")
-    periods = _periods(spark, root, "survey")
-    for p in periods + periods[-1:]:
-        merged = upserts.merge_survey_landings(spark, table, rows.filter(F.col("period") == p))
+    merged = merges.merge_surveys(spark, merges.table_for(root, "survey"), z.survey, z.landed)
     return merged.select(
         *upserts.SURVEY_KEY, "period", "Facility_Name", "measure_title", "prf_rate", "patient_count",
         F.col("landed_at").alias("updated_at"),
@@ -289,18 +283,10 @@ def survey_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scores_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest score row per (clinician, organisation, source): landings are
-    merged into a persistent keyed table in two batches, in landing order,
-    and the second batch is applied twice (a rerun changes nothing)."""
-    z = RawZone.load(spark, root)
-    rows = z.scores_every_landing()
-    man = landings.feed_landings(z.landed, "scores")
-    middle = man.agg(F.percentile_approx("landed_at", 0.5)).scalar()
-    early = rows.filter(F.col("landed_at") <= middle)
-    late = rows.filter(F.col("landed_at") > middle)
-    table = new_work_dir(spark, "scores-upsert")
-    for batch in (early, late, late):
-        merged = upserts.merge_score_landings(spark, table, batch)
+    """Latest score row per (clinician, organisation, source): a persistent
+    table into which each call merges the files landed since."""
+    z = RawZone.load(spark, root)
+    merged = merges.merge_scores(spark, merges.table_for(root, "scores"), z.scores, z.landed)
     return merged.select(
         *upserts.SCORE_KEY, "Quality_category_score", "PI_category_score", "IA_category_score",
         "final_MIPS_score_without_CPB", "final_MIPS_score", F.col("landed_at").alias("updated_at"),

@@ -90,6 +90,16 @@ def rows_of_landings(raw: DataFrame, landings: DataFrame, *lineage: str) -> Data
     return raw.join(landings.select(*cols), "file_id", "inner")
 
 
+def near(raw: DataFrame, landings: DataFrame) -> DataFrame:
+    """Raw rows between the least and the greatest ``file_id`` of some landings.
+
+    Both are fetched from the manifest first: as plain values in the filter
+    they let the scan skip the files and row groups of other landings.
+    """
+    least, greatest = landings.agg(F.min("file_id"), F.max("file_id")).first()
+    return raw.filter(F.col("file_id").between(least, greatest))
+
+
 def delivery_rows(
     raw: DataFrame,
     landed: DataFrame,
@@ -99,16 +109,13 @@ def delivery_rows(
 ) -> DataFrame:
     """Rows of one delivery: the latest landing of each path of ``period``.
 
-    ``period`` defaults to the feed's latest period. The delivery's least and
-    greatest ``file_id`` are fetched from the manifest first: as plain values
-    in the filter they let the scan skip the files and row groups of other
-    deliveries. The join then picks the exact landings.
+    ``period`` defaults to the feed's latest period. The scan skips other
+    deliveries; the join then picks the exact landings.
     """
     chosen = latest_landings(landed, feed)
     wanted = F.lit(period) if period is not None else latest_period(landed, feed)
     chosen = chosen.filter(F.col("period") == wanted)
-    least, greatest = chosen.agg(F.min("file_id"), F.max("file_id")).first()
-    return rows_of_landings(raw.filter(F.col("file_id").between(least, greatest)), chosen, *lineage)
+    return rows_of_landings(near(raw, chosen), chosen, *lineage)
 
 
 def all_deliveries_rows(raw: DataFrame, landed: DataFrame, feed: str, *lineage: str) -> DataFrame:

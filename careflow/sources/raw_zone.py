@@ -67,8 +67,3 @@ class RawZone:
         """clean_scores rules over every landing, with file_id and landed_at."""
         rows = landings.every_landing_rows(self.scores, self.landed, "scores", "landed_at")
         return cleaning.clean_scores(rows, keep=("file_id", "landed_at"))
-
-    def survey_every_landing(self) -> DataFrame:
-        """clean_survey rules over every landing, with file_id, period and landed_at."""
-        rows = landings.every_landing_rows(self.survey, self.landed, "survey", "period", "landed_at")
-        return cleaning.clean_survey(rows, keep=("file_id", "period", "landed_at"))

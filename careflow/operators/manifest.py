@@ -30,12 +30,11 @@ def load_history(
     end = F.lit(as_of).cast("timestamp") if as_of else man.agg(F.max("landed_at")).scalar()
     start = end - F.make_dt_interval(secs=F.lit(lookback_hours * 3600.0))
     window = man.filter((F.col("landed_at") >= start) & (F.col("landed_at") <= end))
+    raw = landings.rows_of_landings(landings.near(raw, window), window)
     first = landings.first_landings(landed, feed).select("file_id", F.lit(True).alias("is_first"))
     parsed = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_parsed"))
-    kept = (
-        cleaning.clean_scores(raw, keep=("file_id",)) if feed == "scores"
-        else cleaning.clean_survey(raw, keep=("file_id",))
-    ).groupBy("file_id").agg(F.count(F.lit(1)).alias("kept"))
+    clean, _ = cleaning.split(cleaning.prepare(raw, feed, ("file_id",)), feed, ("file_id",))
+    kept = clean.groupBy("file_id").agg(F.count(F.lit(1)).alias("kept"))
     status = F.when(F.col("is_first"), "loaded").otherwise("skipped")
     return (
         window.join(first, "file_id", "left")

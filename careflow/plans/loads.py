@@ -115,6 +115,38 @@ def _run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new working folder and read back, for results used more than once."""
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_clean(
+    spark: SparkSession, feed: str, rows: DataFrame, clean_zone: str, batch: str
+) -> DataFrame:
+    """Clean raw rows once and publish them to the clean zone.
+
+    Typed rows become clean files in ``<clean_zone>/<feed>/<batch>``, in a
+    folder of this run, and rows that the typed table cannot take go to
+    ``<feed>_quarantine/<batch>`` beside them, with the reasons. Returns the
+    typed rows.
+    """
+    run = f"{batch}/run={_run_id()}"
+    prepared = stored(spark, cleaning.prepare(rows, feed), f"{feed}-prepared")
+    clean, quarantine = cleaning.split(prepared, feed)
+    write_clean(clean, f"{clean_zone}/{feed}/{run}")
+    quarantine.write.mode("errorifexists").parquet(f"{clean_zone}/{feed}_quarantine/{run}")
+    return clean
+
+
+def publish_failures(failures: DataFrame, clean_zone: str, feed: str) -> DataFrame:
+    """Write the failed rules of a feed's rows beside its clean files and read them back."""
+    path = f"{clean_zone}/{feed}_quarantine/run={_run_id()}"
+    failures.write.mode("errorifexists").parquet(path)
+    return failures.sparkSession.read.parquet(path)
+
+
 def _load_delivery(
     spark: SparkSession,
     feed: str,
@@ -122,13 +154,7 @@ def _load_delivery(
     zones: Zones,
     period: str,
 ) -> DataFrame:
-    run = _run_id()
-    prepared = new_work_dir(spark, f"{feed}-prepared")
-    cleaning.prepare(rows, feed).write.parquet(prepared)
-    clean, quarantine = cleaning.split(spark.read.parquet(prepared), feed)
-    published = f"{zones.clean}/{feed}/{period}/run={run}"
-    write_clean(clean, published)
-    quarantine.write.mode("errorifexists").parquet(f"{zones.clean}/{feed}_quarantine/{period}/run={run}")
+    clean = publish_clean(spark, feed, rows, zones.clean, period)
     table = ensure_period_table(spark, zones, feed)
     replace_period(clean, table, period)
     return spark.table(table)
@@ -295,21 +321,24 @@ def monthly_refresh_all(
     )
 
 
-SCORE_TABLE_DDL = (
-    "path string, loaded_at timestamp, " + _ddl(TYPED_SCHEMAS["scores"])
-)
-
-
 def ensure_score_table(spark: SparkSession, zones: Zones, database: str = DATABASE) -> str:
     """The typed score table (written by the streaming load) in the catalog."""
     ensure_database(spark, zones, database)
-    name = f"{database}.scores"
-    location = f"{zones.tables}/scores"
+    return ensure_streamed_table(spark, "scores", f"{database}.scores", f"{zones.tables}/scores")
+
+
+def ensure_streamed_table(spark: SparkSession, feed: str, name: str, location: str) -> str:
+    """Create the typed catalog table over what a stream of ``feed`` writes to ``location``, if absent.
+
+    An entry of that name over another folder is replaced; its files stay.
+    Called again, it takes in the micro-batches written since.
+    """
     current = table_location(spark, name)
     if current is not None and _bare(current) != _bare(location):
         spark.sql(f"DROP TABLE {name}")
+    lineage = ", ".join(f"{c} {'timestamp' if c == 'loaded_at' else 'string'}" for c in ingest.LINEAGE[feed])
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({SCORE_TABLE_DDL}, batch int) "
+        f"CREATE TABLE IF NOT EXISTS {name} ({lineage}, {_ddl(TYPED_SCHEMAS[feed])}, batch int) "
         f"USING parquet PARTITIONED BY (batch) LOCATION '{location}'"
     )
     if path_exists(spark, location):

@@ -307,7 +307,7 @@ def restated_scores_report(scores_every_landing: DataFrame) -> DataFrame:
     )
     last = F.struct("landed_at", "file_id", "final_MIPS_score", "Quality_category_score")
     return (
-        scores_every_landing.groupBy(*key)
+        scores_every_landing.dropna(subset=key).groupBy(*key)
         .agg(
             F.count_distinct("final_MIPS_score").alias("n_values"),
             F.count_distinct("file_id").alias("n_landings"),
@@ -342,6 +342,8 @@ def org_score_rank_in_state(upserted: DataFrame, directory: DataFrame) -> DataFr
     """Organisations ranked within their state by their clinicians' mean final
     score (equal means share a rank). The window runs over one row per
     organisation, not per clinician."""
+    score = F.col("final_MIPS_score")
+    exact = score.try_cast("decimal(28,9)")
     per_org = (
         keys_by_state(upserted, directory)
         .groupBy("State", "org_pac_id")
@@ -350,7 +352,10 @@ def org_score_rank_in_state(upserted: DataFrame, directory: DataFrame) -> DataFr
             F.avg("final_MIPS_score").alias("mean_final"),
             # Sums of doubles depend on their order in the last bits; decimal
             # sums don't, so equal means share a rank and others never do.
-            (F.sum(F.col("final_MIPS_score").cast("decimal(20,9)")) / F.count("final_MIPS_score")).alias("exact_mean"),
+            # Scores too large for a decimal rank by their plain mean.
+            F.coalesce(
+                F.when(F.count(exact) == F.count(score), F.sum(exact).cast("double") / F.count(score)), F.avg(score)
+            ).alias("exact_mean"),
         )
         .filter(F.col("mean_final").isNotNull())
     )
@@ -375,18 +380,18 @@ def survey_vs_score_by_org(survey: DataFrame, upserted: DataFrame) -> DataFrame:
 
 def measure_score_correlation(survey: DataFrame, upserted: DataFrame) -> DataFrame:
     """Pearson correlation, per measure, between an organisation's rate on the
-    measure and its mean final score, across organisations."""
+    measure and its mean final score, across organisations. A measure without
+    any pair of both has n_orgs 0."""
     orgs = survey_vs_score_by_org(survey, upserted).select("org_pac_id", "mean_final")
-    x = (
-        survey.filter(F.col("prf_rate").isNotNull())
-        .groupBy(F.col("org_PAC_ID").alias("org_pac_id"), "measure_cd")
-        .agg(F.avg("prf_rate").alias("x"))
-    )
-    pairs = x.join(orgs, "org_pac_id")
-    n = F.count(F.lit(1))
-    ok = (n >= 2) & (F.var_samp("x") > 0) & (F.var_samp("mean_final") > 0)
-    return pairs.groupBy("measure_cd").agg(
-        n.alias("n_orgs"), F.when(ok, F.corr("x", "mean_final")).alias("pearson")
+    rates = (
+        survey.groupBy(F.col("org_PAC_ID").alias("org_pac_id"), "measure_cd")
+        .agg(F.avg("prf_rate").alias("rate"))
+    )
+    both = F.col("rate").isNotNull() & F.col("mean_final").isNotNull()
+    x, y = F.when(both, F.col("rate")), F.when(both, F.col("mean_final"))
+    ok = (F.count(x) >= 2) & (F.var_samp(x) > 0) & (F.var_samp(y) > 0)
+    return rates.join(orgs, "org_pac_id", "left").groupBy("measure_cd").agg(
+        F.count(x).alias("n_orgs"), F.when(ok, F.corr(x, y)).alias("pearson")
     )
 
 

@@ -6,6 +6,8 @@ session catalog so SQL users and dashboards can query them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,14 +69,20 @@ def clinician_profile(directory: DataFrame) -> DataFrame:
     )
 
 
-def org_locations(directory: DataFrame) -> DataFrame:
-    """Distinct (org_pac_id, State, City, num_org_mem) of the directory."""
-    return directory.select("org_pac_id", "State", "City", "num_org_mem").distinct()
+LOCATION_COLUMNS = ("State", "City", "num_org_mem")
+
+
+def org_locations(directory: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
+    """Distinct organisation ids and location columns of the directory."""
+    return directory.select("org_pac_id", *columns).distinct()
 
 
-def org_experience_map(survey: DataFrame, directory: DataFrame) -> DataFrame:
+def org_experience_map(survey: DataFrame, directory: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
     """Each survey row with every distinct location and size of its organisation.
 
+    ``columns`` names what tells locations apart; with fewer of them, fewer
+    rows result.
+
     Ids match on their value as 64-bit floating-point numbers; text that is
     not a number matches nothing. Unmatched survey rows appear once with
     NULL location, so no survey row is lost and repeats are kept.
@@ -83,8 +91,8 @@ def org_experience_map(survey: DataFrame, directory: DataFrame) -> DataFrame:
     very large organisation contributes one row per distinct address, not
     one per clinician.
     """
-    d = org_locations(directory).select(
-        parse_decimal("org_pac_id").alias("_dkey"), "State", "City", "num_org_mem"
+    d = org_locations(directory, columns).select(
+        parse_decimal("org_pac_id").alias("_dkey"), *columns
     ).filter(F.col("_dkey").isNotNull())
     s = survey.withColumn("_skey", parse_decimal("org_PAC_ID"))
     return s.join(d, s["_skey"] == d["_dkey"], "left").select(
@@ -93,9 +101,7 @@ def org_experience_map(survey: DataFrame, directory: DataFrame) -> DataFrame:
         "measure_title",
         "prf_rate",
         "patient_count",
-        "State",
-        "City",
-        "num_org_mem",
+        *columns,
     )
 
 

@@ -23,19 +23,38 @@ from careflow.sources.raw_zone import RawZone
 # ------------------------------------------------------------------ cleaning
 
 
-def clean_survey(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    """One survey delivery cleaned into typed survey rows."""
-    return RawZone.load(spark, root).survey_delivery(period)
+def _clean_zone(spark: SparkSession, clean_zone: str | None) -> str:
+    return clean_zone.rstrip("/") if clean_zone else new_work_dir(spark, "clean")
 
 
-def clean_directory(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    """One directory delivery cleaned into typed directory rows."""
-    return RawZone.load(spark, root).directory_delivery(period)
+def clean_survey(
+    spark: SparkSession, root: str, period: str | None = None, clean_zone: str | None = None
+) -> DataFrame:
+    """One survey delivery cleaned into typed survey rows.
+
+    They are also written as clean files, with a quarantine of unreadable rows
+    beside them, to ``clean_zone`` (default: a new working folder).
+    """
+    z = RawZone.load(spark, root)
+    rows = landings.delivery_rows(z.survey, z.landed, "survey", period)
+    return loads.publish_clean(spark, "survey", rows, _clean_zone(spark, clean_zone), period or "latest")
+
 
+def clean_directory(
+    spark: SparkSession, root: str, period: str | None = None, clean_zone: str | None = None
+) -> DataFrame:
+    """One directory delivery cleaned into typed directory rows, and written like ``clean_survey``."""
+    z = RawZone.load(spark, root)
+    rows = landings.delivery_rows(z.directory, z.landed, "directory", period)
+    return loads.publish_clean(spark, "directory", rows, _clean_zone(spark, clean_zone), period or "latest")
 
-def clean_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The score feed (latest landing of every path) cleaned into typed rows."""
-    return RawZone.load(spark, root).scores_current()
+
+def clean_scores(spark: SparkSession, root: str, clean_zone: str | None = None) -> DataFrame:
+    """The score feed (latest landing of every path) cleaned into typed rows,
+    and written like ``clean_survey``."""
+    z = RawZone.load(spark, root)
+    rows = landings.all_deliveries_rows(z.scores, z.landed, "scores")
+    return loads.publish_clean(spark, "scores", rows, _clean_zone(spark, clean_zone), "latest")
 
 
 # --------------------------------------------------------------------- views
@@ -90,7 +109,7 @@ def dash_patient_experience(spark: SparkSession, root: str) -> DataFrame:
     """Mean survey rate per state and measure."""
     z = RawZone.load(spark, root)
     return dashboards.patient_experience(
-        views.org_experience_map(z.survey_delivery(), z.directory_delivery())
+        views.org_experience_map(z.survey_delivery(), z.directory_delivery(), columns=("State",))
     )
 
 
@@ -100,11 +119,13 @@ def dash_patient_experience(spark: SparkSession, root: str) -> DataFrame:
 def row_count(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the cleaned tables and the views, as after every load.
 
-    The seven counts are global aggregates over one shared set of cleaned
-    inputs, unioned into one small result.
+    The inputs are cleaned once and stored; the seven counts are global
+    aggregates over them, unioned into one small result.
     """
     z = RawZone.load(spark, root)
-    survey, directory, scores = z.survey_delivery(), z.directory_delivery(), z.scores_current()
+    survey, directory, scores = (
+        loads.stored(spark, df, "counted") for df in (z.survey_delivery(), z.directory_delivery(), z.scores_current())
+    )
     frames = {
         "clean_survey": survey,
         "clean_directory": directory,
@@ -335,24 +356,27 @@ def unmatched_score_keys(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ feed validation
 
 
-def validate_directory_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Directory rows of every landing that the typed load cannot take."""
+def validate_directory_feed(spark: SparkSession, root: str, clean_zone: str | None = None) -> DataFrame:
+    """Directory rows of every landing that the typed load cannot take, also
+    written to the quarantine of ``clean_zone`` (default: a new working folder)."""
     z = RawZone.load(spark, root)
     rows = landings.every_landing_rows(z.directory, z.landed, "directory", "period")
-    return validation.validate_directory(rows)
+    return loads.publish_failures(validation.validate_directory(rows), _clean_zone(spark, clean_zone), "directory")
 
 
-def validate_survey_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Survey rows of every landing that the typed table or joins cannot use."""
+def validate_survey_feed(spark: SparkSession, root: str, clean_zone: str | None = None) -> DataFrame:
+    """Survey rows of every landing that the typed table or joins cannot use,
+    written as by ``validate_directory_feed``."""
     z = RawZone.load(spark, root)
     rows = landings.every_landing_rows(z.survey, z.landed, "survey", "period")
-    return validation.validate_survey(rows)
+    return loads.publish_failures(validation.validate_survey(rows), _clean_zone(spark, clean_zone), "survey")
 
 
-def validate_scores_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Score rows of every landing without organisation or with bad scores."""
+def validate_scores_feed(spark: SparkSession, root: str, clean_zone: str | None = None) -> DataFrame:
+    """Score rows of every landing without organisation or with bad scores,
+    written as by ``validate_directory_feed``."""
     z = RawZone.load(spark, root)
-    return validation.validate_scores(z.scores)
+    return loads.publish_failures(validation.validate_scores(z.scores), _clean_zone(spark, clean_zone), "scores")
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

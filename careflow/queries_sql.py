@@ -500,12 +500,16 @@ _SURVEY_AND_SCORES = survey_clean_ctes() + ",\n" + scores_clean_ctes(every_landi
 SURVEY_VS_SCORE_BY_ORG_SQL = with_ctes(_SURVEY_AND_SCORES, body=f"SELECT * FROM {_SURVEY_VS_SCORE}")
 
 MEASURE_SCORE_CORRELATION_SQL = with_ctes(_SURVEY_AND_SCORES, body=f"""
-SELECT measure_cd, count(*) AS n_orgs,
-       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(mean_final) > 0 THEN corr(x, mean_final) END
-         AS pearson
-FROM (SELECT org_PAC_ID AS org_pac_id, measure_cd, avg(prf_rate) AS x FROM clean_survey
-      WHERE prf_rate IS NOT NULL GROUP BY 1, 2) x
-JOIN {_SURVEY_VS_SCORE} o USING (org_pac_id) GROUP BY measure_cd""")
+SELECT measure_cd, coalesce(n_orgs, 0) AS n_orgs, pearson
+FROM (SELECT DISTINCT measure_cd FROM clean_survey) m
+LEFT JOIN (
+  SELECT measure_cd AS paired, count(*) AS n_orgs,
+         CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(mean_final) > 0 THEN corr(x, mean_final) END
+           AS pearson
+  FROM (SELECT org_PAC_ID AS org_pac_id, measure_cd, avg(prf_rate) AS x FROM clean_survey
+        WHERE prf_rate IS NOT NULL GROUP BY 1, 2) x
+  JOIN {_SURVEY_VS_SCORE} o USING (org_pac_id) GROUP BY measure_cd) p
+ON m.measure_cd IS NOT DISTINCT FROM p.paired""")
 
 UNMATCHED_SCORE_KEYS_SQL = with_ctes(_SCORES, _DIRECTORY, body="""
 SELECT NPI, org_pac_id, count(*) AS n_rows FROM clean_scores m

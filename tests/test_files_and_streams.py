@@ -243,3 +243,19 @@ def test_raw_landing_keeps_line_breaks(spark, scratch):
     raw = spark.createDataFrame([(*row, 1)], ", ".join(f"{c} string" for c in SCORE_FEED_COLUMNS) + ", file_id bigint")
     back = land_raw_feed(spark, raw, landings_of(spark, [(1, "scores", path, 1.0)]), "scores", scratch).collect()
     assert [tuple(r) for r in back] == [(path, *row)]
+
+
+def test_streamed_values_keep_line_breaks_and_are_in_the_catalog(spark, scratch):
+    zone, location = f"{scratch}/zone", f"{scratch}/table"
+    spark.createDataFrame([], "file_id bigint, feed string, path string, period string, landed_at timestamp, "
+                              "codec string, n_bytes bigint").write.parquet(f"{scratch}/landed")
+    load = lambda now: ingest.start_feed_load(
+        spark, "scores", zone, f"{scratch}/landed", location, f"{scratch}/ckpt", now)
+    loads.ensure_database(spark, loads.Zones.under(scratch))
+    read = lambda: spark.table(loads.ensure_streamed_table(spark, "scores", f"{loads.DATABASE}.streamed", location))
+    assert read().isEmpty()
+    for npi in ("1", "2"):
+        values = {"npi": npi, "org_pac_id": "42", "source": '"by\nhand"'}
+        write(f"{zone}/raw/scores/2024-03/{npi}.csv", [",".join(values.get(c, "") for c in SCORE_FEED_COLUMNS)])
+        ingest.run_until_caught_up(load)
+        assert {(r.NPI, r.source) for r in read().collect()} == {(n, "by\nhand") for n in "12" if n <= npi}

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+
+from careflow import queries as Q
 from careflow.plans import loads
+from careflow.schemas import TYPED_SCHEMAS
 from careflow.sources import landings
+from careflow.sources.csv_io import read_clean
+
+from .compare import bag, spark_rows
 
 
 def test_a_period_can_end_empty(spark, scratch):
@@ -32,3 +39,18 @@ def test_one_delivery_reads_only_its_own_files(spark, scratch):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(file_id,2), LessThanOrEqual(file_id,2)" in plan
     assert landings.delivery_rows(spark.read.parquet(f"{scratch}/raw"), landed, "survey", "2025-01").isEmpty()
+
+
+@pytest.mark.parametrize("feed", ["survey", "directory", "scores"])
+def test_cleaning_publishes_clean_files_and_a_quarantine(spark, odd, scratch, feed):
+    rows = getattr(Q, f"clean_{feed}")(spark, odd, clean_zone=scratch)
+    assert bag(spark_rows(read_clean(spark, f"{scratch}/{feed}/latest/*", TYPED_SCHEMAS[feed]))) == bag(spark_rows(rows))
+    refused = spark.read.parquet(f"{scratch}/{feed}_quarantine/latest")
+    assert refused.filter("size(reasons) = 0").isEmpty()
+
+
+@pytest.mark.parametrize("feed", ["survey", "directory", "scores"])
+def test_validation_writes_what_it_finds_beside_the_clean_files(spark, odd, scratch, feed):
+    failures = getattr(Q, f"validate_{feed}_feed")(spark, odd, clean_zone=scratch)
+    stored = spark.read.parquet(f"{scratch}/{feed}_quarantine").drop("run")
+    assert not failures.isEmpty() and bag(spark_rows(stored)) == bag(spark_rows(failures))

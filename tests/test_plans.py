@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from careflow import queries as Q
 from careflow.operators import cleaning
 from careflow.schemas import DIRECTORY_DROPPED_COLUMNS
+from careflow.sources.raw_zone import RawZone
 
 from .conftest import data_root
 
@@ -25,24 +26,38 @@ NO_PAIR_JOINS = NO_PYTHON + [
 ]
 
 
+# The queries that clean one feed write files first and return what they
+# stored; these are the cleanings behind them.
+CLEANINGS = {
+    "clean_survey": RawZone.survey_delivery,
+    "clean_directory": RawZone.directory_delivery,
+    "clean_scores": RawZone.scores_current,
+}
+
+
+def frame(spark, name: str):
+    root = f"{data_root()}/sf0.001"
+    return CLEANINGS[name](RawZone.load(spark, root)) if name in CLEANINGS else getattr(Q, name)(spark, root)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", NO_PYTHON)
 def test_no_python_evaluation(spark, name):
-    p = plan(getattr(Q, name)(spark, f"{data_root()}/sf0.001"))
+    p = plan(frame(spark, name))
     assert "EvalPython" not in p and "PythonUDF" not in p
 
 
 @pytest.mark.parametrize("name", NO_PAIR_JOINS)
 def test_no_nested_loop_or_cartesian_join(spark, name):
-    p = plan(getattr(Q, name)(spark, f"{data_root()}/sf0.001"))
+    p = plan(frame(spark, name))
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
 def test_scans_are_pruned_and_filtered(spark):
-    df = Q.clean_directory(spark, f"{data_root()}/sf0.001")
+    df = frame(spark, "clean_directory")
     text = df._jdf.queryExecution().toString()
     scan = [line for line in text.splitlines() if "directory_raw.parquet" in line][0]
     for dropped in DIRECTORY_DROPPED_COLUMNS:

@@ -100,11 +100,13 @@ def pick_voters(rows: list[tuple[int, list[int]]], stems: list[str], always: int
 
 
 def label_model(cast: np.ndarray, toxic: np.ndarray, trusted: int = 0, rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
-    """Posterior probabilities from votes alone: of each document, and of one with only the n-th vote.
+    """Posterior probabilities from votes and labels: of each document, and of one with only the n-th vote.
 
     ``cast`` is documents by voters (0 or 1). Expectation maximisation starts
-    from the given labels, which stay its anchor, and estimates how often
-    each voter speaks per class. Voters that speak together beyond what the class explains are
+    from the given labels and estimates how often each voter speaks per class.
+    The labels keep four fifths of the weight in these estimates: most toxic
+    documents have a single vote, and from agreement alone a voter that speaks
+    at random would pass for a good one. Voters that speak together beyond what the class explains are
     correlated; where several of them speak they share one voice. A voter's silence says
     nothing, since an insult in one language can't be expected in another;
     only the silence of all is a vote of its own. The first ``trusted`` voters

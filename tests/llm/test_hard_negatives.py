@@ -65,6 +65,24 @@ def test_tree_covers_its_rows():
     assert (scores == NOTHING).all()
 
 
+def test_rows_far_apart_stay_in_one_node():
+    """Without close groups a node lists its rows, and one pass serves several windows."""
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(3000, 64))
+    points = np.floor(points / np.linalg.norm(points, axis=1)[:, None] * 256)
+    tree = CoverTree(points)
+    assert all(child is None for child in tree.root[2])
+    products, ids = points[:50] @ points.T, np.arange(3000)
+    high = np.column_stack([np.full(50, 2e4), np.full(50, 9e3)])
+    scores, found = tree.best(points[:50], high / 2, high, 3, ids, lambda q, r: q[:, None] != r)
+    for query in range(50):
+        for window, most in enumerate(high[query]):
+            fits = (products[query] >= most / 2) & (products[query] <= most) & (ids != query)
+            best = np.lexsort((ids, -np.where(fits, products[query], NOTHING)))[:3]
+            assert found[query, window].tolist() == best.tolist()
+            assert scores[query, window].tolist() == products[query, best].tolist()
+
+
 def test_odd_rows(spark):
     """Unusable rows take no part, short vectors are filled up, an empty table gives no rows."""
     nan, inf = float("nan"), float("inf")

@@ -166,20 +166,30 @@ def feed_null_profile(
     return out
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of some text columns, each with its length before it, NULL apart from ''."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def directory_duplicate_report(delivery_rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Per delivery: rows, distinct raw rows (31 columns, exact text) and
-    distinct rows after null tokens, the id rule and the column drop."""
-    rows = standardize_headers(delivery_rows, "directory")
-    raw = rows.groupBy("period").agg(F.count(F.lit(1)).alias("raw_rows"))
-    distinct_raw = (
-        rows.select("period", *DIRECTORY_FEED_COLUMNS).distinct()
-        .groupBy("period").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    kept = (
-        directory_kept_text(rows, excluded_npis=(), keep=("period",), tokens=tokens).distinct()
-        .groupBy("period").agg(F.count(F.lit(1)).alias("distinct_kept"))
+    distinct rows after null tokens, the id rule and the column drop.
+
+    Rows are compared by digests, so that their text is not shuffled. Equal
+    raw rows stay equal after the cleaning, so one is counted within the other.
+    """
+    rows = standardize_headers(delivery_rows, "directory").withColumn("raw", _digest(DIRECTORY_FEED_COLUMNS))
+    kept = directory_kept_text(rows, excluded_npis=(), keep=("period", "raw"), tokens=tokens)
+    columns = [c for c in kept.columns if c not in ("period", "raw")]
+    return (
+        kept.select("period", "raw", _digest(columns).alias("kept"))
+        .groupBy("period", "kept", "raw").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("period", "kept").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_raw"))
+        .groupBy("period").agg(
+            F.sum("n").alias("raw_rows"), F.sum("n_raw").alias("distinct_rows"), F.count(F.lit(1)).alias("distinct_kept")
+        )
     )
-    return raw.join(distinct_raw, "period").join(kept, "period")
 
 
 def conflicting_clinicians(delivery_rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careflow.functions import columns as C
-from careflow.operators import cleaning
+from careflow.operators import cleaning, validation
 from careflow.plans import views
 from careflow.schemas import DIRECTORY_FEED_COLUMNS, DIRECTORY_SCHEMA, SCORE_FEED_COLUMNS
 
@@ -88,6 +88,19 @@ def test_clean_directory_rules(spark):
         ("102", ("telehealth_invalid",)), ("103", ("members_invalid",))]
 
 
+def test_duplicate_report_shuffles_no_text(spark):
+    """Raw NULL, '' and text moved to the next column differ, cleaned '' is NULL; only digests are shuffled."""
+    blank = dict.fromkeys(DIRECTORY_FEED_COLUMNS)
+    changes = [{}, {}, {"city": ""}, {"city": "A", "state": "B"}, {"city": "AB"}, {"city": "A1:B"}, {"ln_2_sprs": "Y"}]
+    schema = ", ".join(f"{c} string" for c in ("period", *DIRECTORY_FEED_COLUMNS))
+    rows = spark.createDataFrame([("2024-01", *(blank | change).values()) for change in changes], schema)
+    report = validation.directory_duplicate_report(rows)
+    assert [tuple(r) for r in report.collect()] == [("2024-01", 7, 6, 4)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("city" in line for line in shuffled)
+
+
 def test_clean_survey_footnotes_and_headers(spark):
     # Headers as the catalogue publishes them, with leading spaces.
     cols = ["Facility_Name", " org_PAC_ID", " measure_cd", " measure_title", " prf_rate",

@@ -17,7 +17,7 @@ from careflow.plans import loads
 from careflow.schemas import DIRECTORY_FEED_COLUMNS, SCORE_FEED_COLUMNS, SURVEY_SCHEMA
 from careflow.sources import csv_io
 from careflow.streaming import ingest
-from careflow.streaming.directory import start_directory_load
+from careflow.streaming.directory import contents, start_directory_load
 
 HEADER = ",".join(SCORE_FEED_COLUMNS)
 
@@ -236,6 +236,19 @@ def test_directory_rows_load_once_per_period(spark, scratch):
     assert [(r.path, r.npi, r.reasons) for r in refused] == [(paths[0], "2", ["telehealth_invalid"])]
 
 
+def test_directory_batch_holds_each_content_once(spark):
+    """Repeats collapse before rows are kept: one row per period, from the first landing."""
+    rows = [("1", "2024-05", "b", 2), ("1", "2024-05", "a", 1), ("1", "2024-05", "a", 1), ("1", "2024-06", "c", 3), (None, "2024-05", "b", 2)]
+    batch = spark.createDataFrame(rows, "npi string, period string, path string, file_id bigint").select(
+        "*", F.timestamp_seconds("file_id").alias("loaded_at"),
+        *[F.lit("x").alias(c) for c in DIRECTORY_FEED_COLUMNS if c != "npi"],
+    )
+    found = contents(batch).collect()
+    assert sorted((r.npi or "", r.period, r.path) for r in found) == [
+        ("", "2024-05", "b"), ("1", "2024-05", "a"), ("1", "2024-06", "c")]
+    assert len({r.content for r in found}) == 2
+
+
 def test_raw_landing_keeps_line_breaks(spark, scratch):
     path = "raw/scores/2024-01/a.csv"
     row = [f"v{i}" for i in range(len(SCORE_FEED_COLUMNS))]

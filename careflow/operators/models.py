@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.columns import NULL_TOKENS, null_tokens_to_null, parse_decimal
+from careflow.session import new_work_dir
 
 CATEGORICAL_FEATURES: tuple[str, ...] = ("pri_spec", "Cred", "gndr", "State", "decade")
 
@@ -45,12 +46,18 @@ def telehealth_adoption_model(directory: DataFrame) -> DataFrame:
     """Train on clinicians not held out; score the held-out ones.
 
     Returns NPI, label and p, the predicted probability of offering
-    telehealth.
+    telehealth. The examples are stored first, as training reads them many
+    times.
     """
-    examples = telehealth_examples(directory)
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
+    spark = directory.sparkSession
+    folder = new_work_dir(spark, "telehealth-examples")
+    telehealth_examples(directory).write.parquet(folder)
+    examples = spark.read.parquet(folder)
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL_FEATURES),
+        outputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}_oh" for c in CATEGORICAL_FEATURES],
@@ -61,7 +68,7 @@ def telehealth_adoption_model(directory: DataFrame) -> DataFrame:
         inputCols=[f"{c}_oh" for c in CATEGORICAL_FEATURES] + ["Grd_yr_f"], outputCol="features"
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    pipeline = Pipeline(stages=[*indexers, encoder, imputer, assembler, lr])
+    pipeline = Pipeline(stages=[indexer, encoder, imputer, assembler, lr])
     train = examples.filter(~held_out(F.col("NPI"))).withColumn("label", F.col("label").cast("double"))
     model = pipeline.fit(train)
     scored = model.transform(examples.filter(held_out(F.col("NPI"))))

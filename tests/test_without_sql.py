@@ -160,6 +160,12 @@ def test_models_meet_quality(spark):
     assert 1 - r.ss / (r.v * r.n) >= 0.95
 
 
+def test_telehealth_model_reads_stored_examples(spark):
+    scored = Q.telehealth_adoption_model(spark, f"{data_root()}/sf0.01")
+    assert scored.inputFiles()
+    assert all("/telehealth-examples-" in f for f in scored.inputFiles())
+
+
 def test_clusters_cover_every_profiled_org(spark):
     root = f"{data_root()}/sf0.01"
     c = Q.org_measure_clusters(spark, root)

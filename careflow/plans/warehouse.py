@@ -207,6 +207,22 @@ class LoadDoesNotAddUp(RuntimeError):
 FATES = ("superseded", "removed", "repeated", "quarantined", "loaded")
 
 
+def kept_rows(current: DataFrame, feed: str) -> DataFrame:
+    """Per period, the rows that the rules of ``feed`` keep (count ``kept``) and their ``distinct`` contents.
+
+    Returns period, count and n. Both counts come from one pass, since telling
+    repeated directory rows apart shuffles them all. Other feeds keep repeats.
+    """
+    if feed == "directory":
+        text = cleaning.directory_kept_text(current, keep=("period",))
+        copies = text.groupBy(*text.columns).count()
+        kept = copies.groupBy("period").agg(F.sum("count").alias("kept"), F.count("*").alias("distinct"))
+    else:
+        kept = cleaning.prepare(current, feed).groupBy("period").agg(F.count("*").alias("kept"))
+        kept = kept.withColumn("distinct", F.col("kept"))
+    return kept.unpivot("period", ["kept", "distinct"], "count", "n")
+
+
 def reconcile(spark: SparkSession, raw: RawZone, database: str, refused: dict[str, str]) -> DataFrame:
     """What became of every raw row, per feed and period, after ``load_all``.
 
@@ -219,20 +235,14 @@ def reconcile(spark: SparkSession, raw: RawZone, database: str, refused: dict[st
     for feed in FEEDS:
         every = landings.every_landing_rows(raw.feed(feed), raw.landed, feed, "period").groupBy("period").count()
         current = delivered_rows(raw, feed)
-        if feed == "directory":
-            kept = cleaning.directory_kept_text(current, keep=("period",))
-            kept = kept.groupBy(*kept.columns).count().groupBy("period").agg(F.sum("count").alias("kept"), F.count("*").alias("distinct"))
-        else:
-            kept = cleaning.prepare(current, feed).groupBy("period").agg(F.count("*").alias("kept"), F.count("*").alias("distinct"))
         counts = {
             "raw_rows": every,
             "current": current.groupBy("period").count(),
-            "kept": kept.select("period", "kept"),
-            "distinct": kept.select("period", "distinct"),
             "quarantined": spark.read.parquet(refused[feed]).groupBy("period").count(),
             "loaded": spark.table(f"`{database}`.{feed}").groupBy("period").count(),
         }
         parts += [df.toDF("period", "n").select(F.lit(feed).alias("feed"), "period", F.lit(c).alias("count"), "n") for c, df in counts.items()]
+        parts.append(kept_rows(current, feed).select(F.lit(feed).alias("feed"), "period", "count", "n"))
         parts.append(raw.landed.where(F.col("feed") == feed).select("feed", "period", F.lit("raw_rows"), F.lit(0).cast("long")).distinct())
     stacked = parts[0]
     for part in parts[1:]:

@@ -95,6 +95,15 @@ def test_a_lost_row_fails_the_audit(spark, sf0001, scratch):
         warehouse.reconcile(spark, z, "lossy_test", refused)
 
 
+def test_the_audit_reads_the_directory_once(spark, sf0001):
+    rows = warehouse.delivered_rows(RawZone.load(spark, sf0001), "directory")
+    counts = warehouse.kept_rows(rows, "directory")
+    once = {(r.period, r["count"]): r.n for r in counts.collect()}
+    twice = {(r.period, r["count"]): r.n for r in warehouse.kept_rows(rows.union(rows), "directory").collect()}
+    assert twice == {(p, c): n * 2 if c == "kept" else n for (p, c), n in once.items()}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Relation [npi#") == 1
+
+
 def _ascending(values):
     """Sorted with None first, in nested tuples too."""
     key = lambda v: tuple(map(key, v)) if isinstance(v, tuple) else (v is not None, v if v is not None else 0)
